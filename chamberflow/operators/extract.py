@@ -187,3 +187,100 @@ def run_totals(periods: DataFrame, summary: DataFrame, pairing: str) -> DataFram
         F.count_distinct("chamber_id").alias("chambers"),
         F.coalesce(F.sum("total_records"), F.lit(0)).cast("long").alias("session_rows"),
     ).select(F.lit(pairing).alias("pairing"), "periods", "sessions", "chambers", "session_rows")
+
+
+CHANNELS = ["CH4", "CO2", "N2O", "H2O_LI7810", "H2O_LI7820", "PPFD", "PS01", "ChamberTC"]
+
+
+def session_summary_all_gases(rows: DataFrame) -> DataFrame:
+    """Mean and population standard deviation of every channel per session."""
+    aggs = []
+    for c in CHANNELS:
+        v = nan_to_null(c)
+        aggs.append(F.avg(v).alias(f"mean_{c.lower()}"))
+        aggs.append(F.stddev_pop(v).alias(f"sd_{c.lower()}"))
+    return rows.groupBy("session_number", F.col(CHAMBER).alias("chamber_id")).agg(*aggs)
+
+
+def merged_cut_ranges(readings: DataFrame, padded: DataFrame) -> DataFrame:
+    """Disjoint ranges per chamber covering all padded cuts, with the readings inside."""
+    from chamberflow.operators.intervals import merge_ranges
+
+    grouped = merge_ranges(padded)
+    merged = grouped.groupBy(CHAMBER, "_group").agg(
+        F.min("cut_start").alias("range_start"),
+        F.max("cut_end").alias("range_end"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.min("session_number").alias("first_session"),
+        F.max("session_number").alias("last_session"),
+    )
+    inside = (
+        range_join(
+            readings.select(CHAMBER, TS),
+            merged.select(CHAMBER, "range_start", "range_end"),
+            lo_col="range_start",
+            hi_col="range_end",
+        )
+        .groupBy(CHAMBER, "range_start")
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+    return merged.join(inside, [CHAMBER, "range_start"], "left").select(
+        CHAMBER,
+        "range_start",
+        "range_end",
+        "sessions",
+        "first_session",
+        "last_session",
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+    )
+
+
+def overlapping_cuts(
+    readings: DataFrame, padded: DataFrame, bucket_seconds: float = DEFAULT_JOIN_BUCKET_SECONDS
+) -> DataFrame:
+    """Pairs of sessions a < b of a chamber whose cuts share readings, with the count.
+
+    Overlapping cut pairs are found with a bucketed self-join; each pair is
+    kept only in the bucket where its overlap begins, so it appears once. The
+    readings shared by a pair are those inside the intersection of the cuts.
+    """
+    from chamberflow.functions import time_bucket
+
+    cuts = padded.select("session_number", CHAMBER, "cut_start", "cut_end")
+    exploded = cuts.withColumn(
+        "_b",
+        F.explode(
+            F.sequence(
+                time_bucket("cut_start", bucket_seconds), time_bucket("cut_end", bucket_seconds)
+            )
+        ),
+    )
+    a = exploded.select(
+        F.col("session_number").alias("session_a"),
+        CHAMBER,
+        "_b",
+        F.col("cut_start").alias("_a_lo"),
+        F.col("cut_end").alias("_a_hi"),
+    )
+    b = exploded.select(
+        F.col("session_number").alias("session_b"),
+        CHAMBER,
+        "_b",
+        F.col("cut_start").alias("_b_lo"),
+        F.col("cut_end").alias("_b_hi"),
+    )
+    lo = F.greatest("_a_lo", "_b_lo")
+    hi = F.least("_a_hi", "_b_hi")
+    pairs = (
+        a.join(b, [CHAMBER, "_b"], "inner")
+        .where(F.col("session_a") < F.col("session_b"))
+        .where(lo <= hi)
+        .where(time_bucket(lo, bucket_seconds) == F.col("_b"))
+        .select("session_a", "session_b", CHAMBER, lo.alias("_lo"), hi.alias("_hi"))
+    )
+    shared = range_join(
+        readings.select(CHAMBER, TS), pairs, lo_col="_lo", hi_col="_hi", bucket_seconds=bucket_seconds
+    )
+    return shared.groupBy("session_a", "session_b", F.col(CHAMBER).alias("chamber_id")).agg(
+        F.count(F.lit(1)).alias("shared_rows")
+    )
