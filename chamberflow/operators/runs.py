@@ -246,10 +246,14 @@ def periods_all_pairs(
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
     bucket_seconds: float = DEFAULT_PAIR_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Periods as the original job pairs them: each run start with every later run end."""
-    annotated = annotate_runs(readings, slice_seconds)
-    starts = annotated.where(F.col("is_start")).select(CHAMBER, F.col(TS).alias("start_time"))
-    ends = annotated.where(F.col("is_end")).select(CHAMBER, F.col(TS).alias("end_time"))
+    """Periods as the original job pairs them: each run start with every later run end.
+
+    Every run has exactly one start and one end reading, so both sides come
+    from one aggregate of the runs.
+    """
+    found = runs_of(annotate_runs(readings, slice_seconds))
+    starts = found.select(CHAMBER, F.col("run_start").alias("start_time"))
+    ends = found.select(CHAMBER, F.col("run_end").alias("end_time"))
     return pair_starts_with_ends(starts, ends, bucket_seconds)
 
 

@@ -15,6 +15,8 @@ from chamberflow.operators import extract as ex
 from chamberflow.operators import runs
 from chamberflow.operators.intervals import pad_periods
 from chamberflow.operators.numbering import number_sessions
+from chamberflow.operators.prefix import pair_summaries
+from chamberflow.session import materialize
 from chamberflow.sources.readings import normalize_readings, readings_table
 
 WIDE_PADDING_SECONDS = 6 * 3600.0
@@ -26,7 +28,8 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numbered_periods(spark: SparkSession, tables_dir: str, pairing: str = "contiguous") -> DataFrame:
-    return number_sessions(runs.active_periods(readings(spark, tables_dir), pairing))
+    """Numbered periods, written once to the shared folder and read from there."""
+    return materialize(number_sessions(runs.active_periods(readings(spark, tables_dir), pairing)))
 
 
 def load_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +71,14 @@ def padded_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = readings(spark, tables_dir)
-    return ex.session_rows(r, number_sessions(runs.periods_contiguous(r)))
+    return ex.session_rows(readings(spark, tables_dir), numbered_periods(spark, tables_dir))
 
 
 def session_rows_wide_padding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = readings(spark, tables_dir)
-    numbered = number_sessions(runs.periods_contiguous(r))
-    return ex.session_rows(r, numbered, WIDE_PADDING_SECONDS, WIDE_PADDING_SECONDS)
+    numbered = numbered_periods(spark, tables_dir)
+    return ex.session_rows(
+        readings(spark, tables_dir), numbered, WIDE_PADDING_SECONDS, WIDE_PADDING_SECONDS
+    )
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +86,9 @@ def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary_all_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, summary = ex.extract_sessions(readings(spark, tables_dir), pairing="all_pairs")
-    return summary
+    """All-pairs summary from prefix sums; the quadratic set of cuts is never built."""
+    r = readings(spark, tables_dir)
+    return pair_summaries(r, materialize(number_sessions(runs.periods_all_pairs(r))))
 
 
 DEFAULT_HISTORY_CHAMBER = 7
@@ -111,8 +115,12 @@ def run_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = readings(spark, tables_dir)
     out = None
     for pairing in ("contiguous", "all_pairs"):
-        periods = runs.active_periods(r, pairing)
-        rows = ex.session_rows(r, number_sessions(periods))
-        part = ex.run_totals(periods, ex.session_summary(rows), pairing)
+        periods = materialize(runs.active_periods(r, pairing))
+        numbered = materialize(number_sessions(periods))
+        if pairing == "all_pairs":
+            summary = pair_summaries(r, numbered)
+        else:
+            summary = ex.session_summary(ex.session_rows(r, numbered))
+        part = ex.run_totals(periods, summary, pairing)
         out = part if out is None else out.unionByName(part)
     return out

@@ -73,3 +73,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
+
+    Used for small intermediate tables (such as numbered periods) that several
+    branches of a plan read: they are computed once, in one job, and the
+    lineage behind them is cut, so a lost executor re-reads the table instead
+    of recomputing the run detection.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,7 +23,7 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 def spark_frame(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
 
 
 def _norm(v):
@@ -42,6 +43,10 @@ def _norm(v):
         return ("0null",)
     if isinstance(v, int):
         return ("2num", float(v))
+    if isinstance(v, datetime.datetime):
+        return ("4ts", v.replace(tzinfo=None))
+    if isinstance(v, datetime.date):
+        return ("4ts", datetime.datetime(v.year, v.month, v.day))
     return ("5", v)
 
 
