@@ -43,6 +43,11 @@ def range_join(
     ``bucket_seconds`` trades range copies (short buckets) against comparisons
     per bucket (long buckets); near the typical range length is a good choice.
     The result does not depend on it.
+
+    The copied ranges are never broadcast: the planner sizes them before the
+    copy, so their true size is unknown at planning time. Both sides are
+    shuffled on (key, bucket) and sort-merge joined, which holds at any size;
+    AQE still splits skewed buckets.
     """
     pts = points.withColumn("_jb", time_bucket(point_col, bucket_seconds))
     rng = ranges.withColumn(
@@ -50,7 +55,7 @@ def range_join(
         F.explode(
             F.sequence(time_bucket(lo_col, bucket_seconds), time_bucket(hi_col, bucket_seconds))
         ),
-    )
+    ).hint("merge")
     return (
         pts.join(rng, [key, "_jb"], "inner")
         .where((F.col(point_col) >= F.col(lo_col)) & (F.col(point_col) <= F.col(hi_col)))

@@ -229,6 +229,7 @@ def pair_starts_with_ends(
         .where(F.col("_last_bk") >= F.col("_first_bk"))
         .withColumn("_bk", F.explode(F.sequence(F.col("_first_bk"), F.col("_last_bk"))))
         .drop("_first_bk", "_last_bk")
+        .hint("merge")
     )
     pairs = starts_b.join(ends_b, [CHAMBER, "_bk"], "inner").where(
         F.col("end_time") > F.col("start_time")
