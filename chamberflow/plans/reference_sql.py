@@ -520,3 +520,41 @@ SELECT chamber_id, closure_start, count(DISTINCT labeled_by) AS annotators,
 FROM ranked GROUP BY chamber_id, closure_start
 HAVING count(DISTINCT labeled_by) >= 2
 """
+
+
+# Failed logger lines per file and reason, with the parsing rules written out in SQL.
+LOGGER_QUARANTINE_REPORT_SQL = r"""
+WITH distinct_lines AS (
+    SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM logger_lines
+),
+f AS (
+    SELECT file_name, line_no,
+           list_transform(string_split(regexp_replace(line, '\r+$', ''), ','),
+                          lambda x: regexp_replace(trim(x), '^"(.*)"$', '\1')) AS fields
+    FROM distinct_lines
+),
+data AS (
+    SELECT * FROM f WHERE line_no <> 1 AND upper(fields[1]) NOT IN ('TIMESTAMP', 'TS')
+),
+checked AS (
+    SELECT file_name, line_no, fields,
+           len(fields) = 11 AS n_ok,
+           regexp_matches(fields[1], '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$')
+               AND TRY_CAST(replace(fields[1], 'T', ' ') AS TIMESTAMP) IS NOT NULL AS ts_ok,
+           len(list_filter(fields[2:11], lambda x: NOT (x = '' OR upper(x) = 'NAN'
+               OR regexp_matches(x, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')))) = 0 AS num_ok,
+           fields[2] = '' OR (upper(fields[2]) <> 'NAN'
+               AND TRY_CAST(fields[2] AS DOUBLE) = floor(TRY_CAST(fields[2] AS DOUBLE))) AS chamber_ok
+    FROM data
+),
+failed AS (
+    SELECT file_name, line_no,
+           CASE WHEN NOT n_ok THEN 'field_count'
+                WHEN NOT ts_ok THEN 'timestamp'
+                WHEN NOT num_ok THEN 'number'
+                WHEN NOT chamber_ok THEN 'chamber' END AS reason
+    FROM checked
+)
+SELECT file_name, reason, count(*) AS lines, min(line_no) AS first_line, max(line_no) AS last_line
+FROM failed WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
