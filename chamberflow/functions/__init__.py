@@ -17,6 +17,7 @@ from chamberflow.functions.columns import (
     shift_seconds,
     status_order,
     time_bucket,
+    truncate_time,
     whole_seconds_between,
 )
 
@@ -37,5 +38,6 @@ __all__ = [
     "shift_seconds",
     "status_order",
     "time_bucket",
+    "truncate_time",
     "whole_seconds_between",
 ]

@@ -112,6 +112,17 @@ def shift_seconds(ts: str | Column, seconds: float) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(micros), _col(ts))
 
 
+def truncate_time(ts: str | Column, width_seconds: float) -> Column:
+    """``ts`` rounded down to a multiple of ``width_seconds`` since 1970, as TIMESTAMP_NTZ.
+
+    Pure arithmetic on the wall-clock value, so no session time zone is involved
+    (``date_trunc`` on TIMESTAMP_NTZ goes through the session zone).
+    """
+    width = int(round(width_seconds * 1_000_000))
+    start = floor_div(epoch_micros(ts), width) * F.lit(width)
+    return F.timestamp_add("MICROSECOND", start, F.expr(_EPOCH_SQL))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN turned into NULL, so that aggregates skip both."""
     x = _col(c)

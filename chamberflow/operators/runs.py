@@ -137,6 +137,78 @@ def annotate_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECO
     )
 
 
+def detect_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """One row per run: ``ChamberID, run_start, run_end, run_rows, min_status, max_status``.
+
+    The readings pass through one sort and one window per (chamber, slice).
+    Inside each slice the window output is reduced, without a new shuffle, to
+    run fragments (one per local run) and one idle group per slice, with flags
+    for the groups holding the slice's first and last reading. Fragments are
+    stitched across slices on that small table: a fragment that begins its
+    slice continues the previous run when the previous non-empty slice ended
+    active.
+    """
+    base = readings.select(CHAMBER, TS, STATUS).withColumn(
+        "_slice", time_bucket(TS, slice_seconds)
+    )
+    w = Window.partitionBy(CHAMBER, "_slice").orderBy(*status_order())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    act = is_active()
+    prev = F.lag(F.struct(F.col(STATUS).alias("s"))).over(w)
+    rows = base.select(
+        CHAMBER,
+        TS,
+        STATUS,
+        "_slice",
+        act.alias("_act"),
+        prev.alias("_p"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+    ).withColumn(
+        "_ls", F.col("_act") & (F.col("_p").isNull() | ~is_active(_status_of(F.col("_p"))))
+    )
+    start_key = F.struct(F.col(TS).alias("t"), F.col(STATUS).alias("s"))
+    rows = rows.withColumn(
+        "_key",
+        F.when(F.col("_act"), F.max(F.when(F.col("_ls"), start_key)).over(running)),
+    )
+    groups = rows.groupBy(CHAMBER, "_slice", "_key").agg(
+        F.min(TS).alias("_t0"),
+        F.max(TS).alias("_t1"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(STATUS).alias("_smin"),
+        F.max(STATUS).alias("_smax"),
+        F.max(F.col("_p").isNull()).alias("_has_first"),
+        F.max(F.col("_is_last")).alias("_has_last"),
+    )
+    by_slice = Window.partitionBy(CHAMBER).orderBy("_slice")
+    earlier = by_slice.rangeBetween(Window.unboundedPreceding, -1)
+    # Last reading of the nearest earlier non-empty slice: exactly one group holds it.
+    prev_edge = F.max(
+        F.when(F.col("_has_last"), F.struct(F.col("_slice"), F.col("_key").isNotNull().alias("a")))
+    ).over(earlier)
+    fragments = (
+        groups.withColumn("_prev_edge", prev_edge)
+        .where(F.col("_key").isNotNull())
+        .withColumn(
+            "_cont",
+            F.col("_has_first") & F.coalesce(F.col("_prev_edge").getField("a"), F.lit(False)),
+        )
+    )
+    in_order = Window.partitionBy(CHAMBER).orderBy("_slice", "_t0").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    fragments = fragments.withColumn(
+        "run_key", F.last(F.when(~F.col("_cont"), F.col("_key")), ignorenulls=True).over(in_order)
+    )
+    return fragments.groupBy(CHAMBER, "run_key").agg(
+        F.min("_t0").alias("run_start"),
+        F.max("_t1").alias("run_end"),
+        F.sum("_rows").cast("long").alias("run_rows"),
+        F.min("_smin").alias("min_status"),
+        F.max("_smax").alias("max_status"),
+    )
+
+
 def status_transitions(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Each reading's status with the previous and next status of its chamber."""
     return annotate_runs(readings, slice_seconds).select(
@@ -145,21 +217,13 @@ def status_transitions(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE
 
 
 def period_starts(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """The first reading of every run, one-sample runs included."""
-    return (
-        annotate_runs(readings, slice_seconds)
-        .where(F.col("is_start"))
-        .select(CHAMBER, F.col(TS).alias("start_time"))
-    )
+    """The first reading of every run, one-sample runs included (one per run)."""
+    return detect_runs(readings, slice_seconds).select(CHAMBER, F.col("run_start").alias("start_time"))
 
 
 def period_ends(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """The last reading of every run, one-sample runs included."""
-    return (
-        annotate_runs(readings, slice_seconds)
-        .where(F.col("is_end"))
-        .select(CHAMBER, F.col(TS).alias("end_time"))
-    )
+    """The last reading of every run, one-sample runs included (one per run)."""
+    return detect_runs(readings, slice_seconds).select(CHAMBER, F.col("run_end").alias("end_time"))
 
 
 def runs_of(annotated: DataFrame) -> DataFrame:
@@ -183,7 +247,7 @@ def runs_of(annotated: DataFrame) -> DataFrame:
 
 def active_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Every run per chamber with its length and status range (NaN ranks highest)."""
-    return runs_of(annotate_runs(readings, slice_seconds)).select(
+    return detect_runs(readings, slice_seconds).select(
         CHAMBER,
         "run_start",
         "run_end",
@@ -196,7 +260,7 @@ def active_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECOND
 
 def periods_contiguous(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """One period per run whose last time is later than its first."""
-    runs = runs_of(annotate_runs(readings, slice_seconds))
+    runs = detect_runs(readings, slice_seconds)
     return runs.where(F.col("run_end") > F.col("run_start")).select(
         CHAMBER,
         F.col("run_start").alias("start_time"),
@@ -252,7 +316,7 @@ def periods_all_pairs(
     Every run has exactly one start and one end reading, so both sides come
     from one aggregate of the runs.
     """
-    found = runs_of(annotate_runs(readings, slice_seconds))
+    found = detect_runs(readings, slice_seconds)
     starts = found.select(CHAMBER, F.col("run_start").alias("start_time"))
     ends = found.select(CHAMBER, F.col("run_end").alias("end_time"))
     return pair_starts_with_ends(starts, ends, bucket_seconds)

@@ -72,8 +72,7 @@ class ChamberSessionStore:
 
     def refresh(self, chambers: list[int]) -> None:
         readings = self.readings_of(chambers)
-        annotated = runs.annotate_runs(readings)
-        found = runs.runs_of(annotated).drop("run_key")
+        found = runs.detect_runs(readings).drop("run_key")
         self._replace(found, self.runs_path)
         periods = found.where(F.col("run_end") > F.col("run_start")).select(
             CHAMBER,

@@ -18,6 +18,7 @@ from chamberflow.functions import (
     is_active,
     micros_to_seconds,
     nan_to_null,
+    truncate_time,
 )
 from chamberflow.operators.upsert import CuratedReadings, _exists
 from chamberflow.streaming.common import (
@@ -82,7 +83,7 @@ def read_chamber_latest_reading(spark: SparkSession, out: str) -> DataFrame:
 def run_minute_gas_means(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     agg = (
         _keyed(file_stream(spark, source))
-        .groupBy(CHAMBER, F.date_trunc("minute", TS).cast("timestamp_ntz").alias("window_start"))
+        .groupBy(CHAMBER, truncate_time(TS, 60).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.count_if(is_active(STATUS)).alias("active_readings"),
@@ -121,7 +122,7 @@ def run_hourly_readings(spark: SparkSession, source: str, out: str, checkpoint:
         _keyed(file_stream(spark, source))
         .groupBy(
             CHAMBER,
-            F.date_trunc("hour", TS).cast("timestamp_ntz").alias("hour_start"),
+            truncate_time(TS, 3600).alias("hour_start"),
             "source_file",
         )
         .agg(F.count(F.lit(1)).alias("readings"), F.max("ingested_at").alias("last_ingested"))

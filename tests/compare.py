@@ -18,7 +18,9 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def spark_frame(df) -> pd.DataFrame:

@@ -31,6 +31,8 @@ def test_run_detection_independent_of_slice_width(spark, odd):
     base = spark_frame(runs.active_runs(r))
     for width in (1.0, 60.0, 86400.0):
         assert_same_rows(spark_frame(runs.active_runs(r, width)), base, rel=0, abs_tol=0)
+    stitched = runs.runs_of(runs.annotate_runs(r, 5.0)).drop("run_key")
+    assert_same_rows(spark_frame(stitched), spark_frame(runs.detect_runs(r).drop("run_key")), rel=0, abs_tol=0)
     tr = spark_frame(runs.status_transitions(r, 7.0))
     assert_same_rows(tr, spark_frame(runs.status_transitions(r)), rel=0, abs_tol=0)
 
