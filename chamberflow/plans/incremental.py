@@ -25,8 +25,11 @@ from chamberflow.sources.readings import normalize_readings
 
 
 class ChamberSessionStore:
-    def __init__(self, spark: SparkSession, path: str):
+    """Stored readings and per-chamber results; ``sessions=False`` keeps runs only."""
+
+    def __init__(self, spark: SparkSession, path: str, sessions: bool = True):
         self.spark = spark
+        self.sessions = sessions
         self.path = path.rstrip("/")
         self.readings_path = f"{self.path}/readings"
         self.summary_path = f"{self.path}/summary"
@@ -74,6 +77,8 @@ class ChamberSessionStore:
         readings = self.readings_of(chambers)
         found = runs.detect_runs(readings).drop("run_key")
         self._replace(found, self.runs_path)
+        if not self.sessions:
+            return
         periods = found.where(F.col("run_end") > F.col("run_start")).select(
             CHAMBER,
             F.col("run_start").alias("start_time"),

@@ -12,13 +12,16 @@ from chamberflow.streaming.common import file_stream, run_available
 DEFAULT_CLOSURE_LIMIT_SECONDS = 1800.0
 
 
-def run_session_store(spark: SparkSession, source: str, store_path: str, checkpoint: str) -> None:
+def run_session_store(
+    spark: SparkSession, source: str, store_path: str, checkpoint: str, sessions: bool = True
+) -> None:
     """Feed each micro-batch to a chamber session store, keyed by its batch id.
 
     A replayed batch rewrites the same load partitions, so the store ends the
-    same after a restart.
+    same after a restart. With ``sessions=False`` only runs are kept, which is
+    all the long-closure alerts need.
     """
-    store = ChamberSessionStore(spark, store_path)
+    store = ChamberSessionStore(spark, store_path, sessions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.add_load(batch, batch_id)
