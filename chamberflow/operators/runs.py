@@ -45,9 +45,7 @@ def annotate_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECO
     kept). ``run_key`` identifies the run of an active reading (NULL for idle
     readings): the struct ``(t, s)`` of the run's first reading.
     """
-    base = readings.select(CHAMBER, TS, STATUS).withColumn(
-        "_slice", time_bucket(TS, slice_seconds)
-    )
+    base = collapse_copies(readings).withColumn("_slice", time_bucket(TS, slice_seconds))
     w = Window.partitionBy(CHAMBER, "_slice").orderBy(*status_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     status_struct = F.struct(F.col(STATUS).alias("s"))
@@ -57,6 +55,7 @@ def annotate_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECO
         TS,
         STATUS,
         "_slice",
+        "_m",
         is_active().alias("_act"),
         F.lag(status_struct).over(w).alias("_p"),
         F.lead(status_struct).over(w).alias("_n"),
@@ -115,19 +114,20 @@ def annotate_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECO
     joined = rows.join(slices, [CHAMBER, "_slice"], "inner")
     first_in_slice = F.col("_p").isNull()
     last_in_slice = F.col("_n").isNull()
-    return joined.select(
+    distinct_rows = joined.select(
         CHAMBER,
         TS,
         STATUS,
+        "_m",
         F.when(first_in_slice, F.col("_prev_last_status"))
         .otherwise(_status_of(F.col("_p")))
-        .alias("prev_status"),
+        .alias("_prev"),
         F.when(last_in_slice, F.col("_next_first_status"))
         .otherwise(_status_of(F.col("_n")))
-        .alias("next_status"),
+        .alias("_next"),
         F.col("_act").alias("is_active"),
-        (F.col("_ls") & ~(first_in_slice & F.col("_cont"))).alias("is_start"),
-        (F.col("_le") & ~(last_in_slice & F.col("_next_first_active"))).alias("is_end"),
+        (F.col("_ls") & ~(first_in_slice & F.col("_cont"))).alias("_start"),
+        (F.col("_le") & ~(last_in_slice & F.col("_next_first_active"))).alias("_end"),
         F.when(
             F.col("_act"),
             F.when(
@@ -135,6 +135,33 @@ def annotate_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECO
             ).otherwise(F.col("_lkey")),
         ).alias("run_key"),
     )
+    # Copies come back here: copy i of m sees its own status on the inner sides.
+    copies = distinct_rows.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m"))))
+    first_copy = F.col("_i") == 1
+    last_copy = F.col("_i") == F.col("_m")
+    return copies.select(
+        CHAMBER,
+        TS,
+        STATUS,
+        F.when(first_copy, F.col("_prev")).otherwise(F.col(STATUS)).alias("prev_status"),
+        F.when(last_copy, F.col("_next")).otherwise(F.col(STATUS)).alias("next_status"),
+        "is_active",
+        (F.col("_start") & first_copy).alias("is_start"),
+        (F.col("_end") & last_copy).alias("is_end"),
+        "run_key",
+    )
+
+
+def collapse_copies(readings: DataFrame) -> DataFrame:
+    """Identical (chamber, time, status) readings as one row with their count ``_m``.
+
+    Copies sit next to each other in a chamber's order and share their
+    activity, so run detection needs each only once. The aggregate combines
+    copies before the shuffle, so a re-uploaded file holding a large share of
+    all rows never lands in one window partition; what remains per
+    (chamber, slice) is bounded by the logger's sampling rate.
+    """
+    return readings.groupBy(CHAMBER, TS, STATUS).agg(F.count(F.lit(1)).alias("_m"))
 
 
 def detect_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECONDS) -> DataFrame:
@@ -148,9 +175,7 @@ def detect_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECOND
     slice continues the previous run when the previous non-empty slice ended
     active.
     """
-    base = readings.select(CHAMBER, TS, STATUS).withColumn(
-        "_slice", time_bucket(TS, slice_seconds)
-    )
+    base = collapse_copies(readings).withColumn("_slice", time_bucket(TS, slice_seconds))
     w = Window.partitionBy(CHAMBER, "_slice").orderBy(*status_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     act = is_active()
@@ -160,6 +185,7 @@ def detect_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECOND
         TS,
         STATUS,
         "_slice",
+        "_m",
         act.alias("_act"),
         prev.alias("_p"),
         F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
@@ -174,7 +200,7 @@ def detect_runs(readings: DataFrame, slice_seconds: float = DEFAULT_SLICE_SECOND
     groups = rows.groupBy(CHAMBER, "_slice", "_key").agg(
         F.min(TS).alias("_t0"),
         F.max(TS).alias("_t1"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.sum("_m").alias("_rows"),
         F.min(STATUS).alias("_smin"),
         F.max(STATUS).alias("_smax"),
         F.max(F.col("_p").isNull()).alias("_has_first"),

@@ -153,3 +153,19 @@ def test_padding_is_inclusive(spark):
     times = sorted(x.TIMESTAMP for x in srows.collect())
     assert times == [at(0), at(5), at(6), at(11)]
     assert srows.where(~F.col("is_active")).count() == 2
+
+
+def test_many_copies_of_one_reading(spark):
+    # A re-uploaded reading: 200 identical copies inside chamber 1's first run.
+    rows = golden_rows() + [reading(1, 11, 1.0)] * 200
+    r = readings_df(spark, rows)
+    tr = runs.status_transitions(r)
+    assert tr.count() == len(rows)
+    at11 = tr.where(F.col("TIMESTAMP") == at(11)).collect()
+    assert len(at11) == 201
+    assert sorted((x.prev_status, x.next_status) for x in at11)[0] == (1.0, 1.0)
+    found = {(x.run_start, x.run_end): x.run_rows for x in runs.active_runs(r).collect()}
+    assert found[(at(10), at(12))] == 3 + 200
+    _, summary = ex.extract_sessions(r)
+    first = [x for x in summary.collect() if x.session_number == 1][0]
+    assert first.total_records == 5 + 200 and first.active_records == 3 + 200
