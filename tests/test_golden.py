@@ -161,7 +161,7 @@ def test_many_copies_of_one_reading(spark):
     r = readings_df(spark, rows)
     tr = runs.status_transitions(r)
     assert tr.count() == len(rows)
-    at11 = tr.where(F.col("TIMESTAMP") == at(11)).collect()
+    at11 = tr.where((F.col("TIMESTAMP") == at(11)) & (F.col("ChamberID") == 1)).collect()
     assert len(at11) == 201
     assert sorted((x.prev_status, x.next_status) for x in at11)[0] == (1.0, 1.0)
     found = {(x.run_start, x.run_end): x.run_rows for x in runs.active_runs(r).collect()}
