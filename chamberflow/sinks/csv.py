@@ -2,9 +2,10 @@
 
 Each export is a Spark CSV write with a header, replaced whole on every run.
 Groups (one per session or per chamber) are written as ``partitionBy``
-folders; within a group the rows are sorted before the write, so every file
-holds its rows in order. Timestamps keep microseconds and booleans are written
-as true/false.
+folders. Rows are range-partitioned on (group, order columns) and sorted
+within each task, so a large group is spread over several tasks whose part
+files, read in name order, hold the group's rows in order. Timestamps keep
+microseconds and booleans are written as true/false.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def _reader(spark: SparkSession, schema: T.StructType):
 def write_sessions(rows: DataFrame, path: str) -> None:
     """One CSV group per session_key, rows in time order."""
     out = rows.select(*WRITTEN_ROW_COLUMNS, "session_key")
-    out = out.repartition("session_key").sortWithinPartitions("session_key", TS)
+    out = out.repartitionByRange("session_key", TS).sortWithinPartitions("session_key", TS)
     _writer(out).partitionBy("session_key").csv(path)
 
 
@@ -98,7 +99,9 @@ def write_chambers(rows: DataFrame, path: str) -> None:
     ``chamber``), so the ``ChamberID`` column stays in the file.
     """
     out = rows.select(F.col(CHAMBER).alias("chamber"), *WRITTEN_ROW_COLUMNS)
-    out = out.repartition("chamber").sortWithinPartitions("chamber", "session_number", TS)
+    out = out.repartitionByRange("chamber", "session_number", TS).sortWithinPartitions(
+        "chamber", "session_number", TS
+    )
     _writer(out).partitionBy("chamber").csv(path)
 
 

@@ -22,10 +22,10 @@ def test_sessions_round_trip_and_order(spark, odd):
     back = C.read_sessions(spark, path)
     assert_same_rows(spark_frame(back), spark_frame(rows.select(*back.columns)), rel=0, abs_tol=0)
     for d in glob.glob(os.path.join(path, "session_key=*"))[:50]:
-        for f in glob.glob(os.path.join(d, "*.csv")):
-            pdf = pd.read_csv(f)
-            assert list(pdf.columns) == C.WRITTEN_ROW_COLUMNS
-            assert pdf["TIMESTAMP"].is_monotonic_increasing
+        parts = [pd.read_csv(f) for f in sorted(glob.glob(os.path.join(d, "*.csv")))]
+        pdf = pd.concat(parts)
+        assert all(list(p.columns) == C.WRITTEN_ROW_COLUMNS for p in parts)
+        assert pdf["TIMESTAMP"].is_monotonic_increasing
 
 
 def test_summary_round_trip_in_session_order(spark, odd):
@@ -49,10 +49,9 @@ def test_chambers_round_trip_and_order(spark, odd):
     expected = rows.select(F.col("ChamberID").alias("chamber"), *C.WRITTEN_ROW_COLUMNS)
     assert_same_rows(spark_frame(back), spark_frame(expected), rel=0, abs_tol=0)
     for d in glob.glob(os.path.join(path, "chamber=*")):
-        for f in glob.glob(os.path.join(d, "*.csv")):
-            pdf = pd.read_csv(f)
-            keys = list(zip(pdf["session_number"], pdf["TIMESTAMP"]))
-            assert keys == sorted(keys)
+        pdf = pd.concat([pd.read_csv(f) for f in sorted(glob.glob(os.path.join(d, "*.csv")))])
+        keys = list(zip(pdf["session_number"], pdf["TIMESTAMP"]))
+        assert keys == sorted(keys)
 
 
 def test_rerun_replaces_output(spark):
