@@ -204,9 +204,9 @@ def session_summary_all_gases(rows: DataFrame) -> DataFrame:
 
 def merged_cut_ranges(readings: DataFrame, padded: DataFrame) -> DataFrame:
     """Disjoint ranges per chamber covering all padded cuts, with the readings inside."""
-    from chamberflow.operators.intervals import merge_ranges
+    from chamberflow.operators.ordered import merge_groups
 
-    grouped = merge_ranges(padded)
+    grouped = merge_groups(padded, CHAMBER, "cut_start", "cut_end")
     merged = grouped.groupBy(CHAMBER, "_group").agg(
         F.min("cut_start").alias("range_start"),
         F.max("cut_end").alias("range_end"),

@@ -14,7 +14,6 @@ from chamberflow.functions import (
     epoch_micros,
     is_active,
     micros_to_seconds,
-    nan_to_null,
 )
 from chamberflow.functions.columns import floor_div
 
@@ -182,19 +181,19 @@ def chamber_daily_activity(readings: DataFrame, periods: DataFrame) -> DataFrame
 
 def idle_gaps(numbered: DataFrame) -> DataFrame:
     """Time from the end of each session to the start of the next in the same chamber."""
-    w = Window.partitionBy(CHAMBER).orderBy("start_time", "end_time")
-    prev = numbered.select(
-        "session_number",
+    from chamberflow.operators.ordered import previous_in_order
+
+    prev = previous_in_order(
+        numbered.select("session_number", CHAMBER, "start_time", "end_time"),
         CHAMBER,
-        "start_time",
-        F.lag("session_number").over(w).alias("previous_session"),
-        F.lag("end_time").over(w).alias("_prev_end"),
+        ["start_time", "end_time"],
+        ["session_number", "end_time"],
     )
-    return prev.where(F.col("previous_session").isNotNull()).select(
+    return prev.where(F.col("prev_session_number").isNotNull()).select(
         "session_number",
         F.col(CHAMBER).alias("chamber_id"),
-        "previous_session",
-        micros_to_seconds(epoch_micros("start_time") - epoch_micros("_prev_end")).alias(
+        F.col("prev_session_number").alias("previous_session"),
+        micros_to_seconds(epoch_micros("start_time") - epoch_micros("prev_end_time")).alias(
             "gap_seconds"
         ),
     )
@@ -293,7 +292,6 @@ __all__ = [
     "duration_histogram",
     "idle_gaps",
     "late_arrivals",
-    "nan_to_null",
     "readings_quality",
     "sampling_intervals",
     "source_file_inventory",

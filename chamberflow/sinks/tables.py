@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chamberflow.functions import CHAMBER
-
 
 def write_by_chamber(df: DataFrame, path: str, chamber_col: str = "chamber_id") -> None:
     """Write ``df`` partitioned by chamber, replacing only the chambers it holds.
@@ -28,4 +26,4 @@ def read_by_chamber(spark: SparkSession, path: str, chamber_col: str = "chamber_
     return df.withColumn(chamber_col, F.col(chamber_col).cast("long"))
 
 
-__all__ = ["CHAMBER", "read_by_chamber", "write_by_chamber"]
+__all__ = ["read_by_chamber", "write_by_chamber"]

@@ -9,7 +9,6 @@ are read, since copies of a (file, line number) are identical.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chamberflow.operators.upsert import _exists
 from chamberflow.sources.logger_files import (
@@ -53,4 +52,4 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return _first_per_line(spark.read.parquet(path), QUARANTINE_COLUMNS)
 
 
-__all__ = ["F", "read_ingested_readings", "read_quarantine", "run_ingest_logger_lines"]
+__all__ = ["read_ingested_readings", "read_quarantine", "run_ingest_logger_lines"]

@@ -5,7 +5,6 @@ import math
 import duckdb
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from chamberflow.operators import flux as FX
@@ -169,13 +168,14 @@ def test_upsert_independent_of_batches_and_restart(spark, odd):
     assert resumed.subtract(raw.select(*resumed.columns)).count() == 0
 
 
-@pytest.mark.parametrize("limit", [1800.0])
-def test_long_closures_from_runs(spark, odd, limit):
-    from chamberflow.functions import epoch_micros
+def test_long_closures_from_runs(spark, odd):
+    from chamberflow.functions import epoch_micros, micros_to_seconds
+    from chamberflow.streaming.reference_sql import STREAM_LONG_CLOSURE_ALERTS_SQL
+    from tests.compare import duckdb_frame
 
     found = runs.active_runs(S.readings(spark, odd))
-    long_runs = found.where(
-        (epoch_micros("run_end") - epoch_micros("run_start")) > F.lit(int(limit * 1e6))
+    open_s = micros_to_seconds(epoch_micros("run_end") - epoch_micros("run_start"))
+    got = found.where(open_s > 1800).select(
+        "ChamberID", "run_start", "run_end", open_s.alias("open_seconds")
     )
-    assert long_runs.count() >= 0
-    assert pd is not None
+    assert_same_rows(spark_frame(got), duckdb_frame(odd, STREAM_LONG_CLOSURE_ALERTS_SQL))
