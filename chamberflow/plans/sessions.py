@@ -7,6 +7,8 @@ DataFrame. They read the whole tables; nothing is sampled or capped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chamberflow.functions import CHAMBER
@@ -15,8 +17,10 @@ from chamberflow.operators import runs
 from chamberflow.operators.intervals import pad_periods
 from chamberflow.operators.numbering import number_sessions
 from chamberflow.operators.prefix import pair_summaries
-from chamberflow.session import materialize
-from chamberflow.sources.readings import normalize_readings, readings_table
+from chamberflow.session import fresh_dir, materialize
+from chamberflow.sources.readings import dropped_row_counts, normalize_readings, readings_table
+
+_log = logging.getLogger(__name__)
 
 WIDE_PADDING_SECONDS = 6 * 3600.0
 
@@ -32,7 +36,25 @@ def numbered_periods(spark: SparkSession, tables_dir: str, pairing: str = "conti
 
 
 def load_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings(spark, tables_dir)
+    """Usable readings; the counts of dropped rows are written and logged first.
+
+    The counts come from one aggregate over the chamber and time columns and
+    are written as a one-row table ``load_readings_dropped`` in the shared
+    folder, next to the other run outputs.
+    """
+    raw = readings_table(spark, tables_dir)
+    counts = dropped_row_counts(raw)
+    path = fresh_dir(spark, "load_readings_dropped")
+    counts.write.parquet(path)
+    row = spark.read.parquet(path).first()
+    _log.info(
+        "readings: %d rows, %d dropped (%d without chamber, %d without time)",
+        row.rows,
+        row.dropped,
+        row.null_chamber,
+        row.null_time,
+    )
+    return normalize_readings(raw)
 
 
 def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

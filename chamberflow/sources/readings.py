@@ -36,12 +36,32 @@ RAW_READINGS_SCHEMA = T.StructType(
 )
 
 
+# Text exports carry the time as text and may write the chamber as 101.0.
+TEXT_READINGS_SCHEMA = T.StructType(
+    [T.StructField("TIMESTAMP", T.StringType()), T.StructField("ChamberID", T.DoubleType())]
+    + RAW_READINGS_SCHEMA.fields[2:11]
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("ingested_at", T.StringType()),
+    ]
+)
+
+
 def read_raw_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored readings table with the declared schema (no inference)."""
-    reader = spark.read.schema(RAW_READINGS_SCHEMA)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("nanValue", "NAN")
-    return reader.format(fmt).load(path)
+    """Read a stored readings table with a declared schema (no inference).
+
+    Columnar formats use the typed schema. CSV and JSON exports are read with
+    the time as text and the chamber as a number; :func:`normalize_readings`
+    casts them once (a space or ``T`` between date and time both parse; a
+    malformed time is an error).
+    """
+    if fmt in ("csv", "json"):
+        reader = spark.read.schema(TEXT_READINGS_SCHEMA)
+        if fmt == "csv":
+            reader = reader.option("header", True).option("nanValue", "NaN")
+        raw = reader.format(fmt).load(path)
+        return raw.withColumn("ingested_at", F.col("ingested_at").cast("timestamp_ntz"))
+    return spark.read.schema(RAW_READINGS_SCHEMA).format(fmt).load(path)
 
 
 def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +103,7 @@ def dropped_row_counts(raw: DataFrame) -> DataFrame:
 __all__ = [
     "READINGS_SCHEMA",
     "RAW_READINGS_SCHEMA",
+    "TEXT_READINGS_SCHEMA",
     "dropped_row_counts",
     "load_readings",
     "normalize_readings",
