@@ -16,7 +16,7 @@ from chamberflow.plans.sessions import (
     session_rows_job,
     session_summary_job,
 )
-from chamberflow.session import shared_dir
+from chamberflow.session import materialize
 from chamberflow.sources.chambers import chambers_table
 
 
@@ -81,11 +81,11 @@ def ch4_step_events_job(
 
 
 def trimmed_session_slopes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_dir(spark)
+    """Trimmed CH4 slopes; each round's state is written to the shared folder."""
     r = readings(spark, tables_dir)
     numbered = numbered_periods(spark, tables_dir)
     return FX.trimmed_slopes(
-        FX.period_points(r, numbered), cut_lineage=lambda df: df.checkpoint(eager=True)
+        FX.period_points(r, numbered), cut_lineage=lambda df: materialize(df, "trimmed_round")
     )
 
 
