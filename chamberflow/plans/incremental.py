@@ -1,13 +1,16 @@
-"""Incremental session outputs: recompute only the chambers that received readings.
+"""Incremental session outputs: recompute only what new readings can change.
 
 A ``ChamberSessionStore`` keeps the readings loaded so far, partitioned by
-chamber and load id, and per-chamber results derived from them: the session
-summary and session rows (without global numbers), and runs of non-zero
-status. Each load writes its readings under its own load id (a replayed load
-overwrites the same partitions), recomputes the chambers it touched, and
-replaces only their partitions. Global session numbers depend on every
-chamber, so they are assigned when the stored tables are read, from the
-per-chamber periods; a new period therefore renumbers later sessions.
+chamber and load id, and results derived from them: runs of non-zero status,
+the session summary and session rows (without global numbers, rows partitioned
+by chamber and session day). Each load writes its readings under its own load
+id (a replayed load overwrites the same partitions). For every chamber that
+received readings in ``[a, b]`` the refresh finds the region ``(L, U)`` around
+them bounded by fully idle times, re-detects runs only there, recomputes only
+the sessions whose cuts meet the region, and rewrites only the chambers and
+session days involved. Global session numbers depend on every chamber, so they
+are assigned when the stored tables are read, from the per-chamber periods; a
+new period therefore renumbers later sessions.
 """
 
 from __future__ import annotations
@@ -15,11 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chamberflow.functions import CHAMBER, READING_COLUMNS, session_key
+from chamberflow.functions import (
+    CHAMBER,
+    READING_COLUMNS,
+    STATUS,
+    TS,
+    is_active,
+    session_key,
+    shift_seconds,
+)
 from chamberflow.operators import extract as ex
 from chamberflow.operators import runs
+from chamberflow.operators.intervals import DEFAULT_PADDING_SECONDS
 from chamberflow.operators.numbering import global_numbers
 from chamberflow.operators.upsert import _exists
+from chamberflow.session import materialize
 from chamberflow.sinks.csv import SUMMARY_SCHEMA
 from chamberflow.sources.readings import normalize_readings
 
@@ -39,21 +52,28 @@ class ChamberSessionStore:
 
     # Loading
 
-    def add_load(self, raw: DataFrame, load_id: int, mark: str | None = None) -> list[int]:
-        """Store a load's usable readings and refresh its chambers; returns the chambers."""
+    def add_load(self, raw: DataFrame, load_id: int, mark: str | None = None) -> int:
+        """Store a load's usable readings and refresh what they can change.
+
+        Returns the number of chambers that received readings.
+        """
         usable = normalize_readings(raw)
         (
             usable.withColumn("load_id", F.lit(load_id).cast("long"))
             .withColumn("_chamber", F.col(CHAMBER))
             .repartition("_chamber")
+            .sortWithinPartitions("_chamber", TS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_chamber", "load_id")
             .parquet(self.readings_path)
         )
-        touched = [r[0] for r in usable.select(CHAMBER).distinct().collect()]
+        spans = materialize(
+            usable.groupBy(CHAMBER).agg(F.min(TS).alias("_a"), F.max(TS).alias("_b")), "load_spans"
+        )
+        touched = spans.count()
         if touched:
-            self.refresh(touched)
+            self.refresh(spans)
         self._record(load_id, mark)
         return touched
 
@@ -67,31 +87,147 @@ class ChamberSessionStore:
             return self.spark.createDataFrame([], "load_id bigint, mark string")
         return self.spark.read.parquet(self.loads_path)
 
-    def readings_of(self, chambers: list[int]) -> DataFrame:
+    def stored_readings(self, spans: DataFrame) -> DataFrame:
+        """Stored readings of the chambers in ``spans`` (partition-pruned by chamber)."""
         stored = self.spark.read.parquet(self.readings_path)
-        return stored.where(F.col("_chamber").isin(chambers)).select(*READING_COLUMNS)
+        keys = spans.select(F.col(CHAMBER).alias("_chamber"))
+        return stored.join(keys, "_chamber", "left_semi").select(*READING_COLUMNS)
 
     # Per-chamber results
 
-    def refresh(self, chambers: list[int]) -> None:
-        readings = self.readings_of(chambers)
-        found = runs.detect_runs(readings).drop("run_key")
-        self._replace(found, self.runs_path)
+    def _bounds(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+        """Per chamber, the region ``(L, U)`` the new readings ``[a, b]`` can change.
+
+        ``L`` is the last time before ``a`` and ``U`` the first time after ``b``
+        at which every stored reading is idle: no run crosses such a time, so
+        runs ending before ``L`` or starting after ``U`` keep their readings and
+        their neighbours. NULL means the region is open on that side.
+        """
+        times = (
+            stored.join(spans, CHAMBER, "inner")
+            .groupBy(CHAMBER, TS, "_a", "_b")
+            .agg(F.max(is_active(STATUS)).alias("_any_active"))
+            .where(~F.col("_any_active"))
+        )
+        edges = times.groupBy(CHAMBER).agg(
+            F.max(F.when(F.col(TS) < F.col("_a"), F.col(TS))).alias("_L"),
+            F.min(F.when(F.col(TS) > F.col("_b"), F.col(TS))).alias("_U"),
+        )
+        return materialize(spans.join(edges, CHAMBER, "left"), "load_bounds")
+
+    @staticmethod
+    def _in_region(lo, hi) -> F.Column:
+        """Rows whose closed range ``[lo, hi]`` meets the open region ``(L, U)``."""
+        return (F.col("_L").isNull() | (hi > F.col("_L"))) & (
+            F.col("_U").isNull() | (lo < F.col("_U"))
+        )
+
+    def refresh(self, spans: DataFrame) -> None:
+        stored = self.stored_readings(spans)
+        bounds = self._bounds(stored, spans)
+        region = stored.join(bounds, CHAMBER, "inner").where(
+            self._in_region(F.col(TS), F.col(TS))
+        ).select(*READING_COLUMNS)
+        fresh_runs = runs.detect_runs(region).drop("run_key")
+        if _exists(self.spark, self.runs_path):
+            kept_runs = (
+                self.runs()
+                .join(bounds, CHAMBER, "inner")
+                .where(~self._in_region(F.col("run_start"), F.col("run_end")))
+                .select(*fresh_runs.columns)
+            )
+            all_runs = kept_runs.unionByName(fresh_runs)
+        else:
+            all_runs = fresh_runs
+        all_runs = materialize(all_runs, "store_runs")
+        self._replace(all_runs, self.runs_path)
         if not self.sessions:
             return
-        periods = found.where(F.col("run_end") > F.col("run_start")).select(
+        self._refresh_sessions(stored, bounds, all_runs)
+
+    def _refresh_sessions(self, stored: DataFrame, bounds: DataFrame, all_runs: DataFrame) -> None:
+        pad = DEFAULT_PADDING_SECONDS
+        periods = all_runs.where(F.col("run_end") > F.col("run_start")).select(
             CHAMBER,
             F.col("run_start").alias("start_time"),
             F.col("run_end").alias("end_time"),
             runs.whole_seconds_between("run_start", "run_end").alias("duration_seconds"),
         )
+        cut_lo = shift_seconds("start_time", -pad)
+        cut_hi = shift_seconds("end_time", pad)
+        affected = (
+            periods.join(bounds, CHAMBER, "inner")
+            .where(self._in_region(cut_lo, cut_hi))
+            .select(*periods.columns)
+        )
         # Chamber-local numbers only tie each cut to its period; global numbers come later.
-        local = global_numbers(periods, CHAMBER, "start_time", ["end_time"], "session_number")
-        local = local.withColumn("session_key", F.lit(""))
-        rows = ex.session_rows(readings, local)
-        self._replace(rows.drop("session_key", "session_number"), self.rows_path)
-        summary = ex.session_summary(rows).drop("session_key", "session_number")
-        self._replace(summary.withColumnRenamed("chamber_id", CHAMBER), self.summary_path)
+        local = global_numbers(affected, CHAMBER, "start_time", ["end_time"], "session_number")
+        local = materialize(local.withColumn("session_key", F.lit("")), "store_affected")
+        window = local.groupBy(CHAMBER).agg(
+            F.min(cut_lo).alias("_w0"), F.max(cut_hi).alias("_w1")
+        )
+        near = (
+            stored.join(window, CHAMBER, "inner")
+            .where((F.col(TS) >= F.col("_w0")) & (F.col(TS) <= F.col("_w1")))
+            .select(*READING_COLUMNS)
+        )
+        rows = materialize(
+            ex.session_rows(near, local).drop("session_key", "session_number"), "store_new_rows"
+        )
+        new_summary = ex.session_summary(
+            rows.withColumn("session_number", F.lit(0)).withColumn("session_key", F.lit(""))
+        ).drop("session_key", "session_number").withColumnRenamed("chamber_id", CHAMBER)
+
+        keys = [CHAMBER, "active_start", "active_end"]
+        if _exists(self.spark, self.summary_path):
+            old = self.spark.read.parquet(self.summary_path).drop("_chamber")
+            old_in = old.join(bounds, CHAMBER, "inner")
+            # Written out first: the stored summary is replaced below.
+            removed = materialize(
+                old_in.where(
+                    self._in_region(
+                        shift_seconds("active_start", -pad), shift_seconds("active_end", pad)
+                    )
+                ).select(*keys),
+                "store_removed",
+            )
+            kept = old_in.join(removed, keys, "left_anti").select(*new_summary.columns)
+            summary = kept.unionByName(new_summary)
+        else:
+            removed = None
+            summary = new_summary
+        self._replace(materialize(summary, "store_summary"), self.summary_path)
+
+        day = F.to_date("active_start")
+        new_rows = rows.withColumn("_sday", day)
+        if removed is not None and _exists(self.spark, self.rows_path):
+            days = (
+                removed.select(CHAMBER, day.alias("_sday"))
+                .unionByName(new_rows.select(CHAMBER, "_sday"))
+                .distinct()
+            )
+            old_rows = (
+                self.spark.read.parquet(self.rows_path)
+                .withColumn(CHAMBER, F.col("_chamber").cast("long"))
+                .drop("_chamber")
+            )
+            kept_rows = (
+                old_rows.join(days, [CHAMBER, "_sday"], "left_semi")
+                .join(removed, keys, "left_anti")
+                .select(*new_rows.columns)
+            )
+            out_rows = kept_rows.unionByName(new_rows)
+        else:
+            out_rows = new_rows
+        out_rows = materialize(out_rows, "store_rows")
+        (
+            out_rows.withColumn("_chamber", F.col(CHAMBER))
+            .repartition("_chamber", "_sday")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_chamber", "_sday")
+            .parquet(self.rows_path)
+        )
 
     def _replace(self, df: DataFrame, path: str) -> None:
         (
@@ -128,14 +264,16 @@ class ChamberSessionStore:
         )
 
     def session_rows(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.rows_path).drop("_chamber")
+        stored = self.spark.read.parquet(self.rows_path).drop("_chamber", "_sday")
         j = stored.join(self._numbers(), [CHAMBER, "active_start", "active_end"], "inner")
         return j.select(
             *ex.SESSION_ROW_COLUMNS[:-1], session_key(CHAMBER, "session_number").alias("session_key")
         )
 
     def runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.runs_path).drop("_chamber")
+        return self.spark.read.parquet(self.runs_path).drop("_chamber").withColumn(
+            CHAMBER, F.col(CHAMBER).cast("long")
+        )
 
     def _numbers(self) -> DataFrame:
         periods = (
