@@ -558,3 +558,41 @@ failed AS (
 SELECT file_name, reason, count(*) AS lines, min(line_no) AS first_line, max(line_no) AS last_line
 FROM failed WHERE reason IS NOT NULL GROUP BY file_name, reason
 """
+
+
+CSV_CHAMBERS_SQL = "WITH " + _rows(_CONTIGUOUS, _FIVE_SECONDS) + """
+SELECT ChamberID AS chamber, * EXCLUDE (session_key) FROM cut_rows
+"""
+
+# Parsed logger lines: one row per distinct (file, line) that passes every rule.
+_PARSED_LINES = LOGGER_QUARANTINE_REPORT_SQL.split("failed AS (")[0] + r"""parsed AS (
+    SELECT file_name, line_no,
+           CAST(replace(fields[1], 'T', ' ') AS TIMESTAMP) AS TIMESTAMP,
+           CAST(CASE WHEN fields[2] = '' THEN NULL ELSE CAST(fields[2] AS DOUBLE) END AS BIGINT)
+               AS ChamberID,
+           """ + ",\n           ".join(
+    f"CASE WHEN fields[{i}] = '' THEN NULL WHEN upper(fields[{i}]) = 'NAN' THEN CAST('NaN' AS DOUBLE) "
+    f"ELSE CAST(fields[{i}] AS DOUBLE) END AS {name}"
+    for i, name in zip(
+        range(3, 12),
+        ["ChamberStatus", "ChamberTC", "CH4", "CO2", "N2O", "H2O_LI7810", "H2O_LI7820", "PPFD", "PS01"],
+    )
+) + """
+    FROM checked WHERE n_ok AND ts_ok AND num_ok AND chamber_ok
+)"""
+
+INGEST_LOGGER_FILES_SQL = _PARSED_LINES + "\nSELECT * FROM parsed"
+
+_LOGGER_READINGS = """
+readings AS (
+    SELECT TIMESTAMP, ChamberID, ChamberStatus, ChamberTC, CH4, CO2, N2O,
+           H2O_LI7810, H2O_LI7820, PPFD, PS01
+    FROM parsed
+    WHERE ChamberID IS NOT NULL AND TIMESTAMP IS NOT NULL
+)"""
+
+EXTRACT_SESSIONS_FROM_LOGGER_FILES_SQL = (
+    _PARSED_LINES
+    + ","
+    + SESSION_SUMMARY_SQL[len("WITH ") :].replace(_READINGS, _LOGGER_READINGS, 1)
+)
