@@ -337,7 +337,7 @@ def periods_all_pairs(
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
     bucket_seconds: float = DEFAULT_PAIR_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Periods as the original job pairs them: each run start with every later run end.
+    """Periods pairing each run start with every later run end of the same chamber.
 
     Every run has exactly one start and one end reading, so both sides come
     from one aggregate of the runs.
