@@ -13,6 +13,7 @@ from chamberflow.functions import (
     is_active_flag,
     nan_to_null,
     session_key,
+    time_bucket,
 )
 from chamberflow.operators.intervals import (
     DEFAULT_JOIN_BUCKET_SECONDS,
@@ -21,6 +22,7 @@ from chamberflow.operators.intervals import (
     range_join,
 )
 from chamberflow.operators.numbering import number_sessions
+from chamberflow.operators.ordered import merge_groups
 from chamberflow.operators.runs import DEFAULT_SLICE_SECONDS, active_periods
 
 SESSION_ROW_COLUMNS = READING_COLUMNS + [
@@ -204,8 +206,6 @@ def session_summary_all_gases(rows: DataFrame) -> DataFrame:
 
 def merged_cut_ranges(readings: DataFrame, padded: DataFrame) -> DataFrame:
     """Disjoint ranges per chamber covering all padded cuts, with the readings inside."""
-    from chamberflow.operators.ordered import merge_groups
-
     grouped = merge_groups(padded, CHAMBER, "cut_start", "cut_end")
     merged = grouped.groupBy(CHAMBER, "_group").agg(
         F.min("cut_start").alias("range_start"),
@@ -244,8 +244,6 @@ def overlapping_cuts(
     kept only in the bucket where its overlap begins, so it appears once. The
     readings shared by a pair are those inside the intersection of the cuts.
     """
-    from chamberflow.functions import time_bucket
-
     cuts = padded.select("session_number", CHAMBER, "cut_start", "cut_end")
     exploded = cuts.withColumn(
         "_b",

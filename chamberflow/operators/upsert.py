@@ -11,14 +11,13 @@ and however arrivals are cut into batches.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.functions import CHAMBER, READING_COLUMNS, TS
-from chamberflow.session import fresh_dir
+from chamberflow.session import fresh_dir, path_exists
+from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
 CURATED_COLUMNS = [CHAMBER, TS] + READING_COLUMNS[2:] + ["source_file", "ingested_at"]
 _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
@@ -35,15 +34,6 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class CuratedReadings:
     """The curated table at ``path`` with its commit log at ``path + '/_batches'``."""
 
@@ -54,13 +44,13 @@ class CuratedReadings:
         self.log_path = f"{self.path}/_batches"
 
     def merged_batches(self) -> set[str]:
-        if not _exists(self.spark, self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return set()
         rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
         return {r.batch_id for r in rows}
 
     def table(self) -> DataFrame:
-        if not _exists(self.spark, self.data_path):
+        if not path_exists(self.spark, self.data_path):
             empty = self.spark.createDataFrame([], _curated_schema())
             return empty
         return self.spark.read.parquet(self.data_path).select(*CURATED_COLUMNS)
@@ -71,7 +61,7 @@ class CuratedReadings:
             return False
         incoming = batch.select(*CURATED_COLUMNS).withColumn("_day", F.to_date(TS))
         incoming = incoming.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        if _exists(self.spark, self.data_path):
+        if path_exists(self.spark, self.data_path):
             days = incoming.select("_day").distinct()
             current = self.spark.read.parquet(self.data_path).join(days, "_day", "left_semi")
             combined = current.select(*CURATED_COLUMNS, "_day").unionByName(incoming)
@@ -96,8 +86,6 @@ class CuratedReadings:
 
 
 def _curated_schema() -> T.StructType:
-    from chamberflow.sources.readings import RAW_READINGS_SCHEMA
-
     by_name = {f.name: f for f in RAW_READINGS_SCHEMA.fields}
     return T.StructType([by_name[c] for c in CURATED_COLUMNS])
 

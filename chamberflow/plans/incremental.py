@@ -31,8 +31,8 @@ from chamberflow.operators import extract as ex
 from chamberflow.operators import runs
 from chamberflow.operators.intervals import DEFAULT_PADDING_SECONDS
 from chamberflow.operators.numbering import global_numbers
-from chamberflow.operators.upsert import _exists
-from chamberflow.session import materialize
+from chamberflow.session import fresh_dir, materialize, path_exists
+from chamberflow.sources.readings import readings_table
 from chamberflow.sinks.csv import SUMMARY_SCHEMA
 from chamberflow.sources.readings import normalize_readings
 
@@ -83,7 +83,7 @@ class ChamberSessionStore:
         ).write.mode("append").parquet(self.loads_path)
 
     def loads(self) -> DataFrame:
-        if not _exists(self.spark, self.loads_path):
+        if not path_exists(self.spark, self.loads_path):
             return self.spark.createDataFrame([], "load_id bigint, mark string")
         return self.spark.read.parquet(self.loads_path)
 
@@ -129,7 +129,7 @@ class ChamberSessionStore:
             self._in_region(F.col(TS), F.col(TS))
         ).select(*READING_COLUMNS)
         fresh_runs = runs.detect_runs(region).drop("run_key")
-        if _exists(self.spark, self.runs_path):
+        if path_exists(self.spark, self.runs_path):
             kept_runs = (
                 self.runs()
                 .join(bounds, CHAMBER, "inner")
@@ -179,7 +179,7 @@ class ChamberSessionStore:
         ).drop("session_key", "session_number").withColumnRenamed("chamber_id", CHAMBER)
 
         keys = [CHAMBER, "active_start", "active_end"]
-        if _exists(self.spark, self.summary_path):
+        if path_exists(self.spark, self.summary_path):
             old = self.spark.read.parquet(self.summary_path).drop("_chamber")
             old_in = old.join(bounds, CHAMBER, "inner")
             # Written out first: the stored summary is replaced below.
@@ -200,7 +200,7 @@ class ChamberSessionStore:
 
         day = F.to_date("active_start")
         new_rows = rows.withColumn("_sday", day)
-        if removed is not None and _exists(self.spark, self.rows_path):
+        if removed is not None and path_exists(self.spark, self.rows_path):
             days = (
                 removed.select(CHAMBER, day.alias("_sday"))
                 .unionByName(new_rows.select(CHAMBER, "_sday"))
@@ -242,7 +242,7 @@ class ChamberSessionStore:
     # Reading with global numbers
 
     def summary(self) -> DataFrame:
-        if not _exists(self.spark, self.summary_path):
+        if not path_exists(self.spark, self.summary_path):
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         stored = self.spark.read.parquet(self.summary_path).drop("_chamber")
         numbers = self._numbers()
@@ -315,7 +315,4 @@ def incremental_refresh(raw: DataFrame, store_path: str, unit: str = "month") ->
 
 
 def incremental_session_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from chamberflow.session import fresh_dir
-    from chamberflow.sources.readings import readings_table
-
     return incremental_refresh(readings_table(spark, tables_dir), fresh_dir(spark, "session_store"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chamberflow.session import fresh_dir
+from chamberflow.session import fresh_dir, path_exists
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
 
@@ -55,9 +55,7 @@ def merge_by_key(
     partition overwrite); the merged partitions are staged first because a
     table cannot be overwritten while it is being read.
     """
-    from chamberflow.operators.upsert import _exists
-
-    if _exists(spark, path):
+    if path_exists(spark, path):
         parts = updates.select(partition_col).distinct()
         current = spark.read.parquet(path).join(parts, partition_col, "left_semi")
         kept = current.join(updates.select(*keys), keys, "left_anti")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chamberflow.operators.upsert import _exists
+from chamberflow.session import path_exists
 from chamberflow.sources.logger_files import (
     LOGGER_LINES_SCHEMA,
     PARSED_COLUMNS,
@@ -47,7 +47,7 @@ def read_ingested_readings(spark: SparkSession, out: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out.rstrip('/')}/quarantine"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "file_name string, line_no bigint, line string, reason string")
     return _first_per_line(spark.read.parquet(path), QUARANTINE_COLUMNS)
 

@@ -20,7 +20,8 @@ from chamberflow.functions import (
     nan_to_null,
     truncate_time,
 )
-from chamberflow.operators.upsert import CuratedReadings, _exists
+from chamberflow.operators.upsert import CuratedReadings
+from chamberflow.session import path_exists
 from chamberflow.streaming.common import (
     file_stream,
     merge_by_key,
@@ -175,7 +176,7 @@ def run_late_rows(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        if _exists(spark, state_path):
+        if path_exists(spark, state_path):
             prior = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
             last = prior.agg(F.max("batch_id")).collect()[0][0]
             state = prior.where(F.col("batch_id") == last).select(CHAMBER, "seen_max")
@@ -204,7 +205,7 @@ def run_late_rows(
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out.rstrip('/')}/rows"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame(
             [],
             f"{CHAMBER} bigint, {TS} timestamp_ntz, ingested_at timestamp_ntz, "
