@@ -37,18 +37,30 @@ from chamberflow.sinks.csv import SUMMARY_SCHEMA
 from chamberflow.sources.readings import normalize_readings
 
 
+# How far around new readings the first search for idle bounds looks.
+DEFAULT_SEARCH_SECONDS = 86400.0
+
+
 class ChamberSessionStore:
     """Stored readings and per-chamber results; ``sessions=False`` keeps runs only."""
 
-    def __init__(self, spark: SparkSession, path: str, sessions: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sessions: bool = True,
+        search_seconds: float = DEFAULT_SEARCH_SECONDS,
+    ):
         self.spark = spark
         self.sessions = sessions
+        self.search_seconds = search_seconds
         self.path = path.rstrip("/")
         self.readings_path = f"{self.path}/readings"
         self.summary_path = f"{self.path}/summary"
         self.rows_path = f"{self.path}/session_rows"
         self.runs_path = f"{self.path}/runs"
         self.loads_path = f"{self.path}/_loads"
+        self.extent_path = f"{self.path}/_extent"
 
     # Loading
 
@@ -74,6 +86,7 @@ class ChamberSessionStore:
         touched = spans.count()
         if touched:
             self.refresh(spans)
+            self._update_extent(spans)
         self._record(load_id, mark)
         return touched
 
@@ -95,6 +108,18 @@ class ChamberSessionStore:
 
     # Per-chamber results
 
+    def _idle_edges(self, readings: DataFrame, spans: DataFrame, suffix: str) -> DataFrame:
+        times = (
+            readings.join(spans.select(CHAMBER, "_a", "_b"), CHAMBER, "inner")
+            .groupBy(CHAMBER, TS, "_a", "_b")
+            .agg(F.max(is_active(STATUS)).alias("_any_active"))
+            .where(~F.col("_any_active"))
+        )
+        return times.groupBy(CHAMBER).agg(
+            F.max(F.when(F.col(TS) < F.col("_a"), F.col(TS))).alias("_L" + suffix),
+            F.min(F.when(F.col(TS) > F.col("_b"), F.col(TS))).alias("_U" + suffix),
+        )
+
     def _bounds(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         """Per chamber, the region ``(L, U)`` the new readings ``[a, b]`` can change.
 
@@ -102,18 +127,50 @@ class ChamberSessionStore:
         at which every stored reading is idle: no run crosses such a time, so
         runs ending before ``L`` or starting after ``U`` keep their readings and
         their neighbours. NULL means the region is open on that side.
+
+        The search reads only ``search_seconds`` around ``[a, b]`` first; a
+        chamber's wider history is read only when no idle time lies in that
+        window and the chamber has readings beyond it (known from the stored
+        per-chamber extent).
         """
-        times = (
-            stored.join(spans, CHAMBER, "inner")
-            .groupBy(CHAMBER, TS, "_a", "_b")
-            .agg(F.max(is_active(STATUS)).alias("_any_active"))
-            .where(~F.col("_any_active"))
+        w = self.search_seconds
+        near = stored.join(spans.select(CHAMBER, "_a", "_b"), CHAMBER, "inner").where(
+            (F.col(TS) >= shift_seconds("_a", -w)) & (F.col(TS) <= shift_seconds("_b", w))
+        ).select(*READING_COLUMNS)
+        first = spans.join(self._idle_edges(near, spans, ""), CHAMBER, "left")
+        first = first.join(self._extent(), CHAMBER, "left")
+        need = first.where(
+            (F.col("_L").isNull() & (F.col("_first_ts") < shift_seconds("_a", -w)))
+            | (F.col("_U").isNull() & (F.col("_last_ts") > shift_seconds("_b", w)))
+        ).select(CHAMBER, "_a", "_b")
+        wide = self._idle_edges(stored.join(need.select(CHAMBER), CHAMBER, "left_semi"), need, "_wide")
+        bounds = first.join(wide, CHAMBER, "left").select(
+            CHAMBER,
+            "_a",
+            "_b",
+            F.coalesce("_L", "_L_wide").alias("_L"),
+            F.coalesce("_U", "_U_wide").alias("_U"),
         )
-        edges = times.groupBy(CHAMBER).agg(
-            F.max(F.when(F.col(TS) < F.col("_a"), F.col(TS))).alias("_L"),
-            F.min(F.when(F.col(TS) > F.col("_b"), F.col(TS))).alias("_U"),
+        return materialize(bounds, "load_bounds")
+
+    def _extent(self) -> DataFrame:
+        if not path_exists(self.spark, self.extent_path):
+            return self.spark.createDataFrame(
+                [], f"{CHAMBER} bigint, _first_ts timestamp_ntz, _last_ts timestamp_ntz"
+            )
+        return self.spark.read.parquet(self.extent_path).drop("_chamber").withColumn(
+            CHAMBER, F.col(CHAMBER).cast("long")
+        )
+
+    def _update_extent(self, spans: DataFrame) -> None:
+        old = self._extent().join(spans.select(CHAMBER), CHAMBER, "left_semi")
+        merged = (
+            spans.select(CHAMBER, F.col("_a").alias("_first_ts"), F.col("_b").alias("_last_ts"))
+            .unionByName(old)
+            .groupBy(CHAMBER)
+            .agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
         )
-        return materialize(spans.join(edges, CHAMBER, "left"), "load_bounds")
+        self._replace(materialize(merged, "store_extent"), self.extent_path)
 
     @staticmethod
     def _in_region(lo, hi) -> F.Column:

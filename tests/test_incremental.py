@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from chamberflow.operators import extract as ex
@@ -17,13 +18,14 @@ def _raw(spark, rows):
     return spark.createDataFrame([r + ("f.csv", stamp) for r in rows], RAW_READINGS_SCHEMA)
 
 
-def test_late_idle_readings_split_runs(spark):
+@pytest.mark.parametrize("search_seconds", [86400.0, 1.0, 0.001])
+def test_late_idle_readings_split_runs(spark, search_seconds):
     rows = golden_rows()
     # The idle readings between chamber 1's two runs arrive last: until then the runs are one.
     late = [r for r in rows if r[1] == 1 and r[0].second in (17, 18)]
     early = [r for r in rows if r not in late]
     loads = [early[: len(early) // 2], early[len(early) // 2 :], late]
-    store = ChamberSessionStore(spark, fresh_dir(spark, "t_store"))
+    store = ChamberSessionStore(spark, fresh_dir(spark, "t_store"), search_seconds=search_seconds)
     seen = []
     for i, load in enumerate(loads):
         seen += load
@@ -43,3 +45,23 @@ def test_replayed_load_changes_nothing(spark):
     store.add_load(_raw(spark, rows[20:]), 1)
     assert_same_rows(spark_frame(store.summary()), before)
     assert store.summary().where(F.col("session_number") < 1).count() == 0
+
+
+@pytest.mark.parametrize("search_seconds", [86400.0, 0.5])
+def test_odd_tables_in_weekly_loads(spark, odd, search_seconds):
+    from chamberflow.plans import sessions as S
+    from chamberflow.sources.readings import readings_table
+
+    raw = readings_table(spark, odd)
+    weeks = [r.w for r in raw.select(F.date_trunc("week", "ingested_at").alias("w")).distinct().collect()]
+    weeks = sorted(w for w in weeks if w is not None)[:8]
+    store = ChamberSessionStore(spark, fresh_dir(spark, "t_store_odd"), search_seconds=search_seconds)
+    for i, w in enumerate(weeks):
+        store.add_load(raw.where(F.date_trunc("week", "ingested_at") == F.lit(w)), i)
+    loaded = raw.where(F.date_trunc("week", "ingested_at").isin(weeks))
+    expected = ex.session_summary(
+        ex.session_rows(
+            S.normalize_readings(loaded), S.number_sessions(S.runs.periods_contiguous(S.normalize_readings(loaded)))
+        )
+    )
+    assert_same_rows(spark_frame(store.summary()), spark_frame(expected))
