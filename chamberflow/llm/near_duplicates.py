@@ -102,11 +102,15 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return materialize(reduce(DataFrame.union, pairs).distinct(), "candidates")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _sets_of(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The full set of shingles of each text that is in a pair."""
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = texts.withColumn("key", _key("text")).join(keys, "key", "left_semi").dropDuplicates(["key"])
-    sets = materialize(with_text_columns(wanted, "text", _SETS, lambda: _full_sets(words), False), "full_sets")
+    return materialize(with_text_columns(wanted, "text", _SETS, lambda: _full_sets(words), False), "full_sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("own"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("other"))
     both = F.size(F.array_intersect("own", "other"))
@@ -127,18 +131,18 @@ def near_duplicate_groups(
     )
     different = rows.where("n_shingles > 0").select(F.col("_key").alias("key"), "sketch").dropDuplicates(["key"])
     pairs = _candidates(different)
-    texts = df.select(F.col(f"`{text_col}`").alias("text"))
+    sets = _sets_of(pairs, df.select(F.col(f"`{text_col}`").alias("text")), words)
 
     # First the best partner of each text; then the pairs that this leaves in different groups.
     best = pairs.select("a", "b", "overlap").union(pairs.select("b", "a", "overlap")).groupBy("a")
     best = best.agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verified(materialize(best, "best_pairs"), texts, words, percent)
+    links = _verified(materialize(best, "best_pairs"), sets, percent)
     groups = connected_components(links)
     of = {x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"}
     rest = pairs.join(best, ["a", "b"], "left_anti").join(of["a"], "a", "left").join(of["b"], "b", "left")
     rest = rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    links = links.union(_verified(materialize(rest, "other_pairs"), texts, words, percent))
+    links = links.union(_verified(materialize(rest, "other_pairs"), sets, percent))
     groups = connected_components(links)
     return (
         rows.join(groups, rows["_key"] == groups["node"], "left")
