@@ -71,7 +71,9 @@ def order_key(ts: str | Column = TS, status: str | Column = STATUS) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_SQL), _col(ts))
+    time = _col(ts)
+    seconds = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
 def floor_div(x: Column, divisor: int) -> Column:

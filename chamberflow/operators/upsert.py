@@ -4,7 +4,8 @@ Arrivals are merged in batches of ascending ``ingested_at``. The table is
 stored as Parquet partitioned by the reading's day; a batch rewrites only the
 days it touches. After each merged batch its id is appended to a commit log
 next to the table, so a restarted run skips merged batches and re-merges a
-batch whose commit was lost. Re-merging is harmless: keeping the greatest
+batch whose commit was lost. A batch that has grown since it was merged is merged
+again. Re-merging is harmless: keeping the greatest
 ``ingested_at`` per key gives the same table however often a batch is applied
 and however arrivals are cut into batches.
 """
@@ -90,26 +91,27 @@ def _curated_schema() -> T.StructType:
     return T.StructType([by_name[c] for c in CURATED_COLUMNS])
 
 
-def arrival_batches(raw: DataFrame, unit: str = "month") -> list[str]:
-    """Batch ids (truncated ingestion times) in ascending order.
+def arrival_batches(raw: DataFrame, unit: str = "month") -> list[tuple[str, str, str]]:
+    """Id, first and last ingestion time of each batch, in ascending order.
 
-    Only the distinct truncated values reach the driver: one per ``unit`` of
-    the ingestion calendar, however many rows the table holds.
+    The id names the number of rows, so a batch that has grown is merged again. One
+    row per ``unit`` of the ingestion calendar reaches the driver, however many rows
+    the table holds.
     """
     rows = (
-        raw.select(F.date_trunc(unit, "ingested_at").alias("_b"))
-        .where(F.col("_b").isNotNull())
-        .distinct()
+        raw.where(F.col("ingested_at").isNotNull())
+        .groupBy(F.date_trunc(unit, "ingested_at").alias("_b"))
+        .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count("*").alias("n"))
         .orderBy("_b")
         .collect()
     )
-    return [r._b.strftime("%Y-%m-%d %H:%M:%S") for r in rows]
+    return [(f"{r['_b']:%Y-%m-%d %H:%M:%S}, {r['n']} rows", str(r["first"]), str(r["last"])) for r in rows]
 
 
-def batch_rows(raw: DataFrame, batch_id: str, unit: str = "month") -> DataFrame:
-    return raw.where(
-        F.date_format(F.date_trunc(unit, "ingested_at"), "yyyy-MM-dd HH:mm:ss") == F.lit(batch_id)
-    )
+def ingested_between(raw: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows ingested in a closed range; the filter reaches the scan of the table."""
+    kind = raw.schema["ingested_at"].dataType
+    return raw.where(F.col("ingested_at").between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
 
 
 def upsert_by_arrival(
@@ -122,9 +124,9 @@ def upsert_by_arrival(
     """
     table = CuratedReadings(raw.sparkSession, path)
     done = 0
-    for batch_id in arrival_batches(raw, unit):
+    for batch_id, first, last in arrival_batches(raw, unit):
         if stop_after is not None and done >= stop_after:
             break
-        if table.merge(batch_rows(raw, batch_id, unit), batch_id):
+        if table.merge(ingested_between(raw, first, last), batch_id):
             done += 1
     return table.table()

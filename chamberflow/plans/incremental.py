@@ -31,6 +31,7 @@ from chamberflow.operators import extract as ex
 from chamberflow.operators import runs
 from chamberflow.operators.intervals import DEFAULT_PADDING_SECONDS
 from chamberflow.operators.numbering import global_numbers
+from chamberflow.operators.upsert import arrival_batches, ingested_between
 from chamberflow.session import fresh_dir, materialize, path_exists
 from chamberflow.sources.readings import readings_table
 from chamberflow.sinks.csv import SUMMARY_SCHEMA
@@ -341,33 +342,31 @@ class ChamberSessionStore:
         return global_numbers(periods, CHAMBER, "active_start", ["active_end"], "session_number")
 
 
+#: Recorded for rows without an ingestion time.
+NO_TIME = "no ingestion time"
+
+
 def incremental_refresh(raw: DataFrame, store_path: str, unit: str = "month") -> DataFrame:
     """Load ``raw`` in successive cuts of ingestion time, refreshing after each.
 
-    The last ingestion time loaded is recorded with each load, and loads
-    already recorded are skipped, so a rerun after a failed load continues
-    where it stopped and gives the same result.
+    The last ingestion time loaded is recorded with each load, and only later rows are
+    loaded, so a rerun continues where it stopped, also within a ``unit`` that was loaded
+    in part. All rows of one ingestion time must be in the table when it is loaded.
     """
     spark = raw.sparkSession
     store = ChamberSessionStore(spark, store_path)
-    cuts = [
-        r._c
-        for r in raw.select(F.date_trunc(unit, "ingested_at").alias("_c"))
-        .where(F.col("_c").isNotNull())
-        .distinct()
-        .orderBy("_c")
-        .collect()
-    ]
-    done = {r.load_id for r in store.loads().collect()}
-    for i, cut in enumerate(cuts):
-        if i in done:
-            continue
-        part = raw.where(F.date_trunc(unit, "ingested_at") == F.lit(cut))
-        last = part.agg(F.max("ingested_at")).collect()[0][0]
-        store.add_load(part, i, None if last is None else str(last))
+    loads = store.loads().collect()
+    number = max((r.load_id for r in loads), default=-1) + 1
+    loaded = max((r.mark for r in loads if r.mark and r.mark != NO_TIME), default=None)
+    later = raw
+    if loaded is not None:
+        later = raw.where(F.col("ingested_at") > F.lit(loaded).cast(raw.schema["ingested_at"].dataType))
+    for _, first, last in arrival_batches(later, unit):
+        store.add_load(ingested_between(later, first, last), number, last)
+        number += 1
     unloaded = raw.where(F.col("ingested_at").isNull())
-    if not unloaded.isEmpty() and len(cuts) not in done:
-        store.add_load(unloaded, len(cuts), "no ingestion time")
+    if not unloaded.isEmpty() and all(r.mark != NO_TIME for r in loads):
+        store.add_load(unloaded, number, NO_TIME)
     return store.summary()
 
 

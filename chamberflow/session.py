@@ -7,7 +7,6 @@ folder exists, is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,16 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`shared_dir` for one run's output."""
     base = shared_dir(spark)
-    path = f"{base}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{base}/{name}/{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on local disk or any Hadoop file system."""
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether a file or folder exists where Spark looks for it.
+
+    A path without a scheme is looked up on the cluster's default file system.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.functions import READING_COLUMNS
-from chamberflow.session import table_path
+from chamberflow.session import materialize, table_path
 
 LOGGER_LINES_SCHEMA = T.StructType(
     [
@@ -107,7 +107,7 @@ def parse_logger_lines(lines: DataFrame) -> DataFrame:
         .when(~numbers_ok, F.lit("number"))
         .when(~chamber_ok, F.lit("chamber"))
     )
-    cols = [ts.alias("TIMESTAMP"), chamber.cast("long").alias("ChamberID")]
+    cols = [ts.alias("TIMESTAMP"), chamber.try_cast("long").alias("ChamberID")]
     cols += [v.alias(name) for v, name in zip(values[1:], READING_COLUMNS[2:])]
     return df.select("file_name", "line_no", "line", reason.alias("reason"), *cols)
 
@@ -127,13 +127,10 @@ def ingest_logger_files(lines: DataFrame, readings_path: str, quarantine_path: s
 
     Both outputs are replaced whole, so a rerun over the same files gives the
     same tables. Parsing runs once: the parsed lines are written to the
-    readings and quarantine tables from one cached pass.
+    readings and quarantine tables from one written result.
     """
-    parsed = parse_logger_lines(lines).persist()
-    try:
-        parsed_readings(parsed).write.mode("overwrite").parquet(readings_path)
-        quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parse_logger_lines(lines), "parsed_lines")
+    parsed_readings(parsed).write.mode("overwrite").parquet(readings_path)
+    quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     spark = lines.sparkSession
     return spark.read.parquet(readings_path)
