@@ -30,7 +30,7 @@ LENGTH = 100
 #: Bytes of the short strings that windows are filed by.
 PART = 32
 #: Bytes that a suffix array is built over, or those of one value if they are more.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 _RUNS = T.StructType(
