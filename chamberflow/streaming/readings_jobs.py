@@ -205,10 +205,10 @@ def run_late_rows(
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out.rstrip('/')}/rows"
+    schema = (
+        f"{CHAMBER} bigint, {TS} timestamp_ntz, ingested_at timestamp_ntz, "
+        "source_file string, lag_seconds double"
+    )
     if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [],
-            f"{CHAMBER} bigint, {TS} timestamp_ntz, ingested_at timestamp_ntz, "
-            "source_file string, lag_seconds double",
-        )
-    return spark.read.parquet(path).drop("batch_id")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
