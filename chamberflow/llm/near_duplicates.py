@@ -8,6 +8,10 @@ members chosen as centres. What two sketches share estimates the similarity of
 a pair, and pairs that may reach the threshold are verified on the full sets. A pair is
 verified only while its texts aren't known to be in one group.
 
+Where a long list still holds texts of several groups after that, inverted lists of their full
+sets find the pairs that are left: similar texts share one of the rarest shingles of each, of
+which so many are taken as may be missing in the other text, and one more.
+
 Defined results: equal texts are one group, found without comparing them; a text without
 words, null and empty ones too, is linked with nothing, not even its like; rows with equal
 ids count as one document each; an empty table gives an empty one.
@@ -31,6 +35,9 @@ from chamberflow.session import materialize, table_path
 #: Values in a sketch. Of a pair at 85 % similarity fewer than half are shared once in two
 #: million pairs.
 SKETCH = 32
+#: Values in the longer sketch that pairs of long lists are told apart by. It understates the
+#: similarity of a pair by more than so many per cent once in a million pairs.
+LONG_SKETCH, MARGIN = 128, 20
 #: Members up to which all pairs of a list are compared.
 SHORT_LIST = 40
 
@@ -59,26 +66,28 @@ def _full_sets(words: int):
     return full
 
 
-def _lists(texts: DataFrame) -> DataFrame:
-    """The inverted lists: each text with its rarest kept values that another text keeps too."""
-    values = texts.select("key", "sketch", F.explode("sketch").alias("value"))
+def _lists(texts: DataFrame, column: str, percent: int) -> DataFrame:
+    """The inverted lists: each text with the rarest values of a column that another text has too.
+
+    ``rarer`` counts the text's values that come before one in the order of rarity. Two texts share one of these if they share ``percent`` of the values of each.
+    """
+    values = texts.select("key", F.explode(column).alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    shared = values.select("key", "value").join(common, "value").groupBy("key")
-    # At most as many values as a sketch has.
+    shared = values.join(common, "value").groupBy("key")
+    # At most as many values as the text has.
     shared = shared.agg(
         F.array_sort(F.collect_list(F.struct("members", "value"))).alias("shared"), F.sum("members").alias("central")
     )
-    rarest = F.size("sketch") - F.ceil(F.size("sketch") / 2) + 1
-    unshared = F.size("sketch") - F.size("shared")
+    rarest = F.size(column) - F.ceil(F.size(column) * percent / 100) + 1
+    unshared = F.size(column) - F.size("shared")
     wanted = F.greatest((rarest - unshared).cast("int"), F.lit(0))
     return texts.join(shared, "key").select(
-        "key", "sketch", "central", F.explode(F.slice("shared", F.lit(1), wanted)).alias("of")
-    ).select("key", "sketch", "central", "of.members", "of.value")
+        "key", "sketch", "central", unshared.alias("unshared"), F.posexplode(F.slice("shared", F.lit(1), wanted)).alias("n", "of")
+    ).select("key", "sketch", "central", (F.col("unshared") + F.col("n")).alias("rarer"), "of.members", "of.value")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(lists: DataFrame) -> DataFrame:
     """Pairs of keys whose sketches share at least half, with the number of values shared."""
-    lists = materialize(_lists(texts), "inverted_lists")
     right = lists.select("value", F.col("key").alias("other"), F.col("sketch").alias("other_sketch"))
     overlap = F.size(F.array_intersect("sketch", "other_sketch"))
     enough = overlap * 2 >= F.greatest(F.size("sketch"), F.size("other_sketch")) - 1
@@ -102,9 +111,9 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return materialize(reduce(DataFrame.union, pairs).distinct(), "candidates")
 
 
-def _sets_of(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The full set of shingles of each text that is in a pair."""
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+def _sets_of(pairs: DataFrame, long: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The full set of shingles of each text that is in a pair or in a long list."""
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(long.select("key")).distinct()
     wanted = texts.withColumn("key", _key("text")).join(keys, "key", "left_semi").dropDuplicates(["key"])
     return materialize(with_text_columns(wanted, "text", _SETS, lambda: _full_sets(words), False), "full_sets")
 
@@ -118,6 +127,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "verified")
 
 
+def _left_pairs(long: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts of different groups that a long list holds and that may be similar."""
+    group = F.coalesce("component", "key").alias("group")
+    members = long.select("value", "key").join(groups, F.col("key") == F.col("node"), "left").select("value", "key", group)
+    mixed = members.groupBy("value").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    members = members.join(mixed.where("least != most"), "value").select("key", "group").distinct()
+    texts = materialize(sets.join(members, "key").select("key", "group", "shingles"), "mixed_lists")
+    lists = _lists(texts.withColumn("sketch", F.slice("shingles", 1, LONG_SKETCH)), "shingles", percent)
+    lists = lists.join(texts.select("key", "group", F.size("shingles").alias("n")), "key")
+    columns = ["key", "group", "n", "rarer", "sketch"]
+    lists = materialize(lists.select("value", *columns), "full_lists")
+    right = lists.select("value", *[F.col(c).alias(f"other_{c}") for c in columns])
+    apart = (F.col("key") < F.col("other_key")) & (F.col("group") != F.col("other_group"))
+    # In the list of the rarest shingle that they share, two texts share none of the rarer ones.
+    most = F.least(F.col("n") - F.col("rarer"), F.col("other_n") - F.col("other_rarer"))
+    possible = most * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    overlap = F.size(F.array_intersect("sketch", "other_sketch"))
+    margin = F.when(F.greatest("n", "other_n") > LONG_SKETCH, MARGIN).otherwise(0)
+    similar = overlap * 100 >= (F.size("sketch") + F.size("other_sketch") - overlap) * (percent - margin)
+    pairs = lists.join(right, "value").where(apart & possible & similar)
+    return materialize(pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct(), "left_pairs")
+
+
 def near_duplicate_groups(
     df: DataFrame, words: int = 5, percent: int = 80, text_col: str = "text", keep_text: bool = True
 ) -> DataFrame:
@@ -130,8 +162,10 @@ def near_duplicate_groups(
         with_text_columns(keyed, text_col, _SKETCHES, lambda: _sketches(words), keep_text), "sketches"
     )
     different = rows.where("n_shingles > 0").select(F.col("_key").alias("key"), "sketch").dropDuplicates(["key"])
-    pairs = _candidates(different)
-    sets = _sets_of(pairs, df.select(F.col(f"`{text_col}`").alias("text")), words)
+    lists = materialize(_lists(different, "sketch", 50), "inverted_lists")
+    long = lists.where(F.col("members") > SHORT_LIST)
+    pairs = _candidates(lists)
+    sets = _sets_of(pairs, long, df.select(F.col(f"`{text_col}`").alias("text")), words)
 
     # First the best partner of each text; then the pairs that this leaves in different groups.
     best = pairs.select("a", "b", "overlap").union(pairs.select("b", "a", "overlap")).groupBy("a")
@@ -143,7 +177,8 @@ def near_duplicate_groups(
     rest = pairs.join(best, ["a", "b"], "left_anti").join(of["a"], "a", "left").join(of["b"], "b", "left")
     rest = rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     links = links.union(_verified(materialize(rest, "other_pairs"), sets, percent))
-    groups = connected_components(links)
+    left = _left_pairs(long, sets, connected_components(links), percent)
+    groups = connected_components(links.union(_verified(left, sets, percent)))
     return (
         rows.join(groups, rows["_key"] == groups["node"], "left")
         .withColumn("text_group", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("_key"))))
