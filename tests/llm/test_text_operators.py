@@ -42,6 +42,36 @@ def test_near_duplicates(docs):
     assert near_duplicates.first_of_groups(docs.limit(0)).count() == 0
 
 
+def _components(texts, words, percent):
+    """Least index reachable over similar pairs, from comparing all pairs."""
+    split = [t.split() for t in texts]
+    sets = [{tuple(w[i : i + words]) for i in range(len(w) - words + 1)} for w in split]
+    least = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and least[a] != least[b]:
+                old, new = max(least[a], least[b]), min(least[a], least[b])
+                least = [new if x == old else x for x in least]
+    return least
+
+
+def test_near_duplicates_among_many_versions_of_one_page(spark):
+    """Versions differ enough for many small groups within the long lists that they share."""
+    random = np.random.default_rng(3)
+    page = _text(1, 150).split()
+    texts = []
+    for _ in range(150):
+        words = list(page)
+        for at in random.choice(len(page), random.integers(2, 9), replace=False):
+            words[at] = f"changed{random.integers(6)}"
+        texts.append(" ".join(words))
+    want = _components(texts, 3, 85)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.first_of_groups(rows, words=3, percent=85).collect()}
+    assert len(set(want)) > 5
+    assert found == dict(enumerate(want))
+
+
 def test_repeated_bytes(docs):
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
     seen, expected = {}, {}
