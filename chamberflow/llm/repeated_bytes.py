@@ -2,10 +2,11 @@
 
 Every window of :data:`LENGTH` bytes is filed under the least hash of the short strings in it,
 so equal windows are filed alike, and neighbouring windows mostly together. Values that occur
-once need no further look. The bytes around the others are dealt out by value; a task builds a
-suffix array over its share by Larsson-Sadakane refinement, which sorts groups of equal prefixes
-of doubled length until windows of the full length are told apart. In each group of equal windows
-all but the first are repeated.
+once need no further look. Of neighbouring windows that occur together elsewhere, as in copies of
+a text, all but the first occurrence are repeated. The bytes around the first ones are dealt out by
+value; a task builds a suffix array over its share by Larsson-Sadakane refinement, which sorts
+groups of equal prefixes of doubled length until windows of the full length are told apart. In each
+group of equal windows all but the first are repeated.
 
 Defined results: a null text counts as empty; texts shorter than a window stay whole; documents
 are ordered by id, null first, and then by a hash of the text; rows of equal id and text are the
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +40,7 @@ _RUNS = T.StructType(
         T.StructField("value", T.ArrayType(T.LongType())),
         T.StructField("at", T.ArrayType(T.IntegerType())),
         T.StructField("windows", T.ArrayType(T.IntegerType())),
+        T.StructField("digest", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -150,8 +153,14 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _runs_of(texts: list[str]) -> list[pa.Array]:
-    runs = [window_runs(t.encode("utf-8", "replace")) for t in texts]
-    sizes = np.array([len(v) for v, _, _ in runs])
+    runs = []
+    for text in texts:
+        data = text.encode("utf-8", "replace")
+        value, first, number = window_runs(data)
+        ends = (first + number + (LENGTH - 1)).tolist()
+        digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True)]
+        runs.append((value, first, number, np.array(digests, np.uint64).view(np.int64)))
+    sizes = np.array([len(run[0]) for run in runs])
     return [list_array(np.concatenate(x), sizes) for x in zip(*runs, strict=True)]
 
 
@@ -176,16 +185,27 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _repeats(docs: DataFrame) -> DataFrame:
     """``id``, ``text_hash`` and sorted ``spans`` of the documents with repeated strings."""
     runs = with_text_columns(docs, "text", _RUNS, lambda: _runs_of, False)
-    runs = runs.select("id", "text_hash", F.explode(F.arrays_zip("value", "at", "windows")).alias("run"))
-    filed = runs.select("*", F.count("*").over(Window.partitionBy("run.value")).alias("n")).where("n > 1")
-    wanted = filed.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))
+    runs = runs.select("id", "text_hash", F.explode(F.arrays_zip("value", "at", "windows", "digest")).alias("run"))
+    runs = materialize(runs.select("id", "text_hash", "run.*"), "window_runs")
+    values = runs.groupBy("value").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ")
+    )
+    place = F.struct("id", "text_hash", "at")
+    first = runs.join(values.where("n > 1").drop("n"), "value").groupBy("value", "digest", "windows", "differ")
+    first = materialize(first.agg(F.min(place).alias("first"), F.count("*").alias("n")), "first_runs")
+    again = runs.join(first.where("n > 1").select("value", "digest", "windows", "first"), ["value", "digest", "windows"])
+    again = again.where(place != F.col("first")).select(
+        "id", "text_hash", F.col("at").alias("start"), (F.col("at") + F.col("windows") + (LENGTH - 1)).alias("end")
+    )
+    run = F.struct("value", "first.at", "windows")
+    wanted = first.where("differ").groupBy("first.id", "first.text_hash").agg(F.collect_list(run).alias("runs"))
     strings = docs.join(wanted, ["id", "text_hash"]).mapInPandas(
         _surroundings, "id long, text_hash int, value long, at int, bytes binary"
     )
     spans = strings.repartition("value").sortWithinPartitions("value").mapInPandas(
         _find, "id long, text_hash int, start int, end int"
     )
-    return spans.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans.union(again).groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
