@@ -187,18 +187,18 @@ def _repeats(docs: DataFrame) -> DataFrame:
     runs = with_text_columns(docs, "text", _RUNS, lambda: _runs_of, False)
     runs = runs.select("id", "text_hash", F.explode(F.arrays_zip("value", "at", "windows", "digest")).alias("run"))
     runs = materialize(runs.select("id", "text_hash", "run.*"), "window_runs")
-    values = runs.groupBy("value").agg(
-        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ")
-    )
+    common = runs.groupBy("value").count().where("count > 1").select("value")
+    runs = materialize(runs.join(common, "value", "left_semi"), "common_runs")
     place = F.struct("id", "text_hash", "at")
-    first = runs.join(values.where("n > 1").drop("n"), "value").groupBy("value", "digest", "windows", "differ")
-    first = materialize(first.agg(F.min(place).alias("first"), F.count("*").alias("n")), "first_runs")
-    again = runs.join(first.where("n > 1").select("value", "digest", "windows", "first"), ["value", "digest", "windows"])
+    first = runs.groupBy("value", "digest", "windows").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = materialize(first, "first_runs")
+    again = runs.join(first.where("n > 1").drop("n"), ["value", "digest", "windows"])
     again = again.where(place != F.col("first")).select(
         "id", "text_hash", F.col("at").alias("start"), (F.col("at") + F.col("windows") + (LENGTH - 1)).alias("end")
     )
     run = F.struct("value", "first.at", "windows")
-    wanted = first.where("differ").groupBy("first.id", "first.text_hash").agg(F.collect_list(run).alias("runs"))
+    differing = first.groupBy("value").count().where("count > 1").select("value")
+    wanted = first.join(differing, "value", "left_semi").groupBy("first.id", "first.text_hash").agg(F.collect_list(run).alias("runs"))
     strings = docs.join(wanted, ["id", "text_hash"]).mapInPandas(
         _surroundings, "id long, text_hash int, value long, at int, bytes binary"
     )
