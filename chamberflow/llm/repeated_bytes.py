@@ -188,6 +188,8 @@ def _repeats(docs: DataFrame) -> DataFrame:
     runs = runs.select("id", "text_hash", F.explode(F.arrays_zip("value", "at", "windows", "digest")).alias("run"))
     runs = materialize(runs.select("id", "text_hash", "run.*"), "window_runs")
     common = runs.groupBy("value").count().where("count > 1").select("value")
+    # Written first, so that the join can split the runs of one very common value.
+    common = materialize(common, "common_values")
     runs = materialize(runs.join(common, "value", "left_semi"), "common_runs")
     place = F.struct("id", "text_hash", "at")
     first = runs.groupBy("value", "digest", "windows").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -198,7 +200,8 @@ def _repeats(docs: DataFrame) -> DataFrame:
     )
     run = F.struct("value", "first.at", "windows")
     differing = first.groupBy("value").count().where("count > 1").select("value")
-    wanted = first.join(differing, "value", "left_semi").groupBy("first.id", "first.text_hash").agg(F.collect_list(run).alias("runs"))
+    first = first.join(differing, "value", "left_semi")
+    wanted = first.groupBy("first.id", "first.text_hash").agg(F.collect_list(run).alias("runs"))
     strings = docs.join(wanted, ["id", "text_hash"]).mapInPandas(
         _surroundings, "id long, text_hash int, value long, at int, bytes binary"
     )
