@@ -148,13 +148,19 @@ def chamber_history(rows: DataFrame, chamber: int) -> DataFrame:
     return rows.where(F.col(CHAMBER) == F.lit(chamber)).orderBy("session_number", TS)
 
 
-def session_extract(rows: DataFrame, key: str) -> DataFrame:
-    """One session's extract by its exact key, in time order."""
-    return (
-        rows.where(F.col("session_key") == F.lit(key))
-        .drop("session_key")
-        .orderBy(TS)
-    )
+def session_extract(readings: DataFrame, numbered: DataFrame, key: str) -> DataFrame:
+    """One session's extract by its exact key, in time order.
+
+    The session's chamber and cut are looked up first: as constants they reach the scan of
+    the readings, which skips all others.
+    """
+    session = numbered.where(F.col("session_key") == F.lit(key))
+    cut = pad_periods(session).first()
+    inside = F.lit(False)
+    if cut is not None:
+        first, last = (F.lit(str(cut[c])).cast("timestamp_ntz") for c in ("cut_start", "cut_end"))
+        inside = (F.col(CHAMBER) == cut[CHAMBER]) & F.col(TS).between(first, last)
+    return session_rows(readings.where(inside), session).drop("session_key").orderBy(TS)
 
 
 def chamber_totals(summary: DataFrame) -> DataFrame:

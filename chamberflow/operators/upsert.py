@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.functions import CHAMBER, READING_COLUMNS, TS
-from chamberflow.session import fresh_dir, path_exists
+from chamberflow.session import fresh_dir, stored_table
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
 CURATED_COLUMNS = [CHAMBER, TS] + READING_COLUMNS[2:] + ["source_file", "ingested_at"]
+_STORED_SCHEMA = T.StructType(
+    [RAW_READINGS_SCHEMA[c] for c in CURATED_COLUMNS] + [T.StructField("_day", T.DateType())]
+)
 _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
@@ -45,16 +48,10 @@ class CuratedReadings:
         self.log_path = f"{self.path}/_batches"
 
     def merged_batches(self) -> set[str]:
-        if not path_exists(self.spark, self.log_path):
-            return set()
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        return {r.batch_id for r in rows}
+        return {r.batch_id for r in stored_table(self.spark, self.log_path, _LOG_SCHEMA).collect()}
 
     def table(self) -> DataFrame:
-        if not path_exists(self.spark, self.data_path):
-            empty = self.spark.createDataFrame([], _curated_schema())
-            return empty
-        return self.spark.read.parquet(self.data_path).select(*CURATED_COLUMNS)
+        return stored_table(self.spark, self.data_path, _STORED_SCHEMA).drop("_day")
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch unless it is already committed; returns whether it ran."""
@@ -62,19 +59,15 @@ class CuratedReadings:
             return False
         incoming = batch.select(*CURATED_COLUMNS).withColumn("_day", F.to_date(TS))
         incoming = incoming.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        if path_exists(self.spark, self.data_path):
-            days = incoming.select("_day").distinct()
-            current = self.spark.read.parquet(self.data_path).join(days, "_day", "left_semi")
-            combined = current.select(*CURATED_COLUMNS, "_day").unionByName(incoming)
-        else:
-            combined = incoming
-        merged = latest_per_key(combined).withColumn("_day", F.to_date(TS))
+        current = stored_table(self.spark, self.data_path, _STORED_SCHEMA)
+        current = current.join(incoming.select("_day").distinct(), "_day", "left_semi")
+        merged = latest_per_key(current.unionByName(incoming)).withColumn("_day", F.to_date(TS))
         # The merged days are staged first: a table cannot be overwritten while it is read.
         staging = fresh_dir(self.spark, "curated_staging")
         merged.write.parquet(staging)
         (
             self.spark.read.parquet(staging)
-            .repartition("_day")
+            .repartitionByRange("_day", CHAMBER, TS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_day")
@@ -86,11 +79,6 @@ class CuratedReadings:
         return True
 
 
-def _curated_schema() -> T.StructType:
-    by_name = {f.name: f for f in RAW_READINGS_SCHEMA.fields}
-    return T.StructType([by_name[c] for c in CURATED_COLUMNS])
-
-
 def arrival_batches(raw: DataFrame, unit: str = "month") -> list[tuple[str, str, str]]:
     """Id, first and last ingestion time of each batch, in ascending order.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chamberflow.functions import (
     CHAMBER,
@@ -32,15 +33,39 @@ from chamberflow.operators import runs
 from chamberflow.operators.intervals import DEFAULT_PADDING_SECONDS
 from chamberflow.operators.numbering import global_numbers
 from chamberflow.operators.upsert import arrival_batches, ingested_between
-from chamberflow.session import fresh_dir, materialize, path_exists
-from chamberflow.sources.readings import readings_table
-from chamberflow.sinks.csv import SUMMARY_SCHEMA
-from chamberflow.sources.readings import normalize_readings
-
+from chamberflow.session import fresh_dir, materialize, stored_table
+from chamberflow.sinks.csv import SUMMARY_SCHEMA, WRITTEN_ROW_SCHEMA
+from chamberflow.sources.readings import READINGS_SCHEMA, normalize_readings, readings_table
 
 # How far around new readings the first search for idle bounds looks.
 DEFAULT_SEARCH_SECONDS = 86400.0
 
+# Columns of the stored tables; a load may leave any of them without rows.
+_CHAMBER_FIELD = T.StructField(CHAMBER, T.LongType())
+_RUNS = T.StructType(
+    [
+        _CHAMBER_FIELD,
+        T.StructField("run_start", T.TimestampNTZType()),
+        T.StructField("run_end", T.TimestampNTZType()),
+        T.StructField("run_rows", T.LongType()),
+        T.StructField("min_status", T.DoubleType()),
+        T.StructField("max_status", T.DoubleType()),
+    ]
+)
+_SUMMARY = T.StructType(
+    [_CHAMBER_FIELD] + [f for f in SUMMARY_SCHEMA if f.name not in ("session_key", "chamber_id", "session_number")]
+)
+_SESSION_ROWS = T.StructType(
+    [f for f in WRITTEN_ROW_SCHEMA if f.name != "session_number"] + [T.StructField("_sday", T.DateType())]
+)
+_EXTENT = T.StructType(
+    [
+        _CHAMBER_FIELD,
+        T.StructField("_first_ts", T.TimestampNTZType()),
+        T.StructField("_last_ts", T.TimestampNTZType()),
+    ]
+)
+
 
 class ChamberSessionStore:
     """Stored readings and per-chamber results; ``sessions=False`` keeps runs only."""
@@ -74,7 +99,7 @@ class ChamberSessionStore:
         (
             usable.withColumn("load_id", F.lit(load_id).cast("long"))
             .withColumn("_chamber", F.col(CHAMBER))
-            .repartition("_chamber")
+            .repartitionByRange("_chamber", TS)
             .sortWithinPartitions("_chamber", TS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -97,15 +122,18 @@ class ChamberSessionStore:
         ).write.mode("append").parquet(self.loads_path)
 
     def loads(self) -> DataFrame:
-        if not path_exists(self.spark, self.loads_path):
-            return self.spark.createDataFrame([], "load_id bigint, mark string")
-        return self.spark.read.parquet(self.loads_path)
+        return stored_table(self.spark, self.loads_path, "load_id bigint, mark string")
+
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
+        """A table of the store. Folder names give its chambers, so a join on them prunes the scan."""
+        folder = T.StructField("_chamber", T.LongType())
+        found = stored_table(self.spark, path, T.StructType([*schema.fields, folder]))
+        return found.withColumn(CHAMBER, F.col("_chamber")).drop("_chamber")
 
     def stored_readings(self, spans: DataFrame) -> DataFrame:
         """Stored readings of the chambers in ``spans`` (partition-pruned by chamber)."""
-        stored = self.spark.read.parquet(self.readings_path)
-        keys = spans.select(F.col(CHAMBER).alias("_chamber"))
-        return stored.join(keys, "_chamber", "left_semi").select(*READING_COLUMNS)
+        stored = self._stored(self.readings_path, READINGS_SCHEMA)
+        return stored.join(spans, CHAMBER, "left_semi").select(*READING_COLUMNS)
 
     # Per-chamber results
 
@@ -155,13 +183,7 @@ class ChamberSessionStore:
         return materialize(bounds, "load_bounds")
 
     def _extent(self) -> DataFrame:
-        if not path_exists(self.spark, self.extent_path):
-            return self.spark.createDataFrame(
-                [], f"{CHAMBER} bigint, _first_ts timestamp_ntz, _last_ts timestamp_ntz"
-            )
-        return self.spark.read.parquet(self.extent_path).drop("_chamber").withColumn(
-            CHAMBER, F.col(CHAMBER).cast("long")
-        )
+        return self._stored(self.extent_path, _EXTENT)
 
     def _update_extent(self, spans: DataFrame) -> None:
         old = self._extent().join(spans.select(CHAMBER), CHAMBER, "left_semi")
@@ -171,7 +193,7 @@ class ChamberSessionStore:
             .groupBy(CHAMBER)
             .agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
         )
-        self._replace(materialize(merged, "store_extent"), self.extent_path)
+        self._replace(materialize(merged, "store_extent"), self.extent_path, "_first_ts")
 
     @staticmethod
     def _in_region(lo, hi) -> F.Column:
@@ -187,18 +209,14 @@ class ChamberSessionStore:
             self._in_region(F.col(TS), F.col(TS))
         ).select(*READING_COLUMNS)
         fresh_runs = runs.detect_runs(region).drop("run_key")
-        if path_exists(self.spark, self.runs_path):
-            kept_runs = (
-                self.runs()
-                .join(bounds, CHAMBER, "inner")
-                .where(~self._in_region(F.col("run_start"), F.col("run_end")))
-                .select(*fresh_runs.columns)
-            )
-            all_runs = kept_runs.unionByName(fresh_runs)
-        else:
-            all_runs = fresh_runs
-        all_runs = materialize(all_runs, "store_runs")
-        self._replace(all_runs, self.runs_path)
+        kept_runs = (
+            self.runs()
+            .join(bounds, CHAMBER, "inner")
+            .where(~self._in_region(F.col("run_start"), F.col("run_end")))
+            .select(*fresh_runs.columns)
+        )
+        all_runs = materialize(kept_runs.unionByName(fresh_runs), "store_runs")
+        self._replace(all_runs, self.runs_path, "run_start")
         if not self.sessions:
             return
         self._refresh_sessions(stored, bounds, all_runs)
@@ -237,60 +255,46 @@ class ChamberSessionStore:
         ).drop("session_key", "session_number").withColumnRenamed("chamber_id", CHAMBER)
 
         keys = [CHAMBER, "active_start", "active_end"]
-        if path_exists(self.spark, self.summary_path):
-            old = self.spark.read.parquet(self.summary_path).drop("_chamber")
-            old_in = old.join(bounds, CHAMBER, "inner")
-            # Written out first: the stored summary is replaced below.
-            removed = materialize(
-                old_in.where(
-                    self._in_region(
-                        shift_seconds("active_start", -pad), shift_seconds("active_end", pad)
-                    )
-                ).select(*keys),
-                "store_removed",
-            )
-            kept = old_in.join(removed, keys, "left_anti").select(*new_summary.columns)
-            summary = kept.unionByName(new_summary)
-        else:
-            removed = None
-            summary = new_summary
-        self._replace(materialize(summary, "store_summary"), self.summary_path)
+        old_in = self._stored(self.summary_path, _SUMMARY).join(bounds, CHAMBER, "inner")
+        # Written out first: the stored summary is replaced below.
+        removed = materialize(
+            old_in.where(
+                self._in_region(shift_seconds("active_start", -pad), shift_seconds("active_end", pad))
+            ).select(*keys),
+            "store_removed",
+        )
+        kept = old_in.join(removed, keys, "left_anti").select(*new_summary.columns)
+        summary = materialize(kept.unionByName(new_summary), "store_summary")
+        self._replace(summary, self.summary_path, "active_start")
 
         day = F.to_date("active_start")
         new_rows = rows.withColumn("_sday", day)
-        if removed is not None and path_exists(self.spark, self.rows_path):
-            days = (
-                removed.select(CHAMBER, day.alias("_sday"))
-                .unionByName(new_rows.select(CHAMBER, "_sday"))
-                .distinct()
-            )
-            old_rows = (
-                self.spark.read.parquet(self.rows_path)
-                .withColumn(CHAMBER, F.col("_chamber").cast("long"))
-                .drop("_chamber")
-            )
-            kept_rows = (
-                old_rows.join(days, [CHAMBER, "_sday"], "left_semi")
-                .join(removed, keys, "left_anti")
-                .select(*new_rows.columns)
-            )
-            out_rows = kept_rows.unionByName(new_rows)
-        else:
-            out_rows = new_rows
-        out_rows = materialize(out_rows, "store_rows")
+        days = (
+            removed.select(CHAMBER, day.alias("_sday"))
+            .unionByName(new_rows.select(CHAMBER, "_sday"))
+            .distinct()
+        )
+        kept_rows = (
+            self._stored(self.rows_path, _SESSION_ROWS)
+            .join(days, [CHAMBER, "_sday"], "left_semi")
+            .join(removed, keys, "left_anti")
+            .select(*new_rows.columns)
+        )
+        out_rows = materialize(kept_rows.unionByName(new_rows), "store_rows")
         (
             out_rows.withColumn("_chamber", F.col(CHAMBER))
-            .repartition("_chamber", "_sday")
+            .repartitionByRange("_chamber", "_sday", TS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_chamber", "_sday")
             .parquet(self.rows_path)
         )
 
-    def _replace(self, df: DataFrame, path: str) -> None:
+    def _replace(self, df: DataFrame, path: str, time_col: str) -> None:
+        """Replace the chambers of ``df``; several tasks write a large one."""
         (
             df.withColumn("_chamber", F.col(CHAMBER))
-            .repartition("_chamber")
+            .repartitionByRange("_chamber", time_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_chamber")
@@ -300,9 +304,7 @@ class ChamberSessionStore:
     # Reading with global numbers
 
     def summary(self) -> DataFrame:
-        if not path_exists(self.spark, self.summary_path):
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        stored = self.spark.read.parquet(self.summary_path).drop("_chamber")
+        stored = self._stored(self.summary_path, _SUMMARY)
         numbers = self._numbers()
         j = stored.join(numbers, [CHAMBER, "active_start", "active_end"], "inner")
         return j.select(
@@ -322,16 +324,14 @@ class ChamberSessionStore:
         )
 
     def session_rows(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.rows_path).drop("_chamber", "_sday")
+        stored = self._stored(self.rows_path, _SESSION_ROWS)
         j = stored.join(self._numbers(), [CHAMBER, "active_start", "active_end"], "inner")
         return j.select(
             *ex.SESSION_ROW_COLUMNS[:-1], session_key(CHAMBER, "session_number").alias("session_key")
         )
 
     def runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.runs_path).drop("_chamber").withColumn(
-            CHAMBER, F.col(CHAMBER).cast("long")
-        )
+        return self._stored(self.runs_path, _RUNS)
 
     def _numbers(self) -> DataFrame:
         periods = (

@@ -125,7 +125,7 @@ def chamber_history_job(
 def session_extract_lookup_job(
     spark: SparkSession, tables_dir: str, key: str = DEFAULT_LOOKUP_KEY
 ) -> DataFrame:
-    return ex.session_extract(session_rows_job(spark, tables_dir), key)
+    return ex.session_extract(readings(spark, tables_dir), numbered_periods(spark, tables_dir), key)
 
 
 def chamber_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -82,6 +83,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stored Parquet table's columns of ``schema``; no rows if nothing was written yet.
+
+    A write without rows leaves no partitioned file that a schema could be inferred from.
+    """
+    declared = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return declared
+    return spark.read.schema(declared.schema).parquet(path).select(*declared.columns)
+
+
 def materialize(df, name: str = "intermediate"):
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 

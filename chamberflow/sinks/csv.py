@@ -82,10 +82,10 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 def write_summary(summary: DataFrame, path: str) -> None:
     """The summary as one CSV file in session order.
 
-    A global sort ranges over the summary only (one row per session), and the
-    coalesce to one file happens after it, keeping the order.
+    One file takes one task, which sorts the summary (one row per session) and spills if need be.
     """
-    _writer(summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]).orderBy("session_number").coalesce(1)).csv(path)
+    columns = summary.select(*[f.name for f in SUMMARY_SCHEMA.fields])
+    _writer(columns.repartition(1).sortWithinPartitions("session_number")).csv(path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:

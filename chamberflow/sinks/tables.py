@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chamberflow.session import stored_table
 
-def write_by_chamber(df: DataFrame, path: str, chamber_col: str = "chamber_id") -> None:
+
+def write_by_chamber(
+    df: DataFrame, path: str, chamber_col: str = "chamber_id", time_col: str = "active_start"
+) -> None:
     """Write ``df`` partitioned by chamber, replacing only the chambers it holds.
 
     Dynamic partition overwrite leaves the partitions of other chambers as
-    they are, so a run over new chambers adds to the table.
+    they are, so a run over new chambers adds to the table. Tasks get ranges of
+    chamber and time, so several of them write a large chamber.
     """
     (
-        df.repartition(chamber_col)
+        df.repartitionByRange(chamber_col, time_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(chamber_col)
@@ -21,9 +26,9 @@ def write_by_chamber(df: DataFrame, path: str, chamber_col: str = "chamber_id")
     )
 
 
-def read_by_chamber(spark: SparkSession, path: str, chamber_col: str = "chamber_id") -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn(chamber_col, F.col(chamber_col).cast("long"))
+def read_by_chamber(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``; its declared schema holds also when no chamber was written."""
+    return stored_table(spark, path, schema)
 
 
 __all__ = ["read_by_chamber", "write_by_chamber"]

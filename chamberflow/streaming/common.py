@@ -1,4 +1,4 @@
-"""Stream sources, keyed table merges and the runner used by the streaming jobs."""
+"""Stream sources, the runner and the batch partitions used by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chamberflow.session import fresh_dir, path_exists
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
+#: Files that one micro-batch takes at most; its tasks share them.
+FILES_PER_BATCH = 1000
+
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType = RAW_READINGS_SCHEMA, files_per_batch: int = 1
+    spark: SparkSession,
+    path: str,
+    schema: StructType = RAW_READINGS_SCHEMA,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream over Parquet files arriving in ``path``, oldest first."""
     return (
@@ -24,17 +29,14 @@ def file_stream(
 
 
 def run_available(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None] | None,
-    checkpoint: str,
-    output_mode: str = "append",
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Process everything available now in micro-batches, then stop.
 
     Progress is kept in ``checkpoint``: a later call resumes after the last
     committed batch, so nothing is lost or repeated.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
     query.awaitTermination()
     err = query.exception()
@@ -42,38 +44,6 @@ def run_available(
         raise RuntimeError(str(err))
 
 
-def merge_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-) -> None:
-    """Replace rows of ``path`` whose key appears in ``updates``, partition by partition.
-
-    Only the partitions the updates touch are read and rewritten (dynamic
-    partition overwrite); the merged partitions are staged first because a
-    table cannot be overwritten while it is being read.
-    """
-    if path_exists(spark, path):
-        parts = updates.select(partition_col).distinct()
-        current = spark.read.parquet(path).join(parts, partition_col, "left_semi")
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    else:
-        merged = updates
-    staging = fresh_dir(spark, "stream_staging")
-    merged.write.parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's output as partition ``batch_id``; a replay overwrites it."""
     (

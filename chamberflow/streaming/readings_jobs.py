@@ -3,10 +3,15 @@
 Each ``run_*`` function consumes every file available in ``source`` and
 updates the job's table at ``out``; ``read_*`` returns the current result.
 Calling ``run_*`` again after more files arrive continues from the checkpoint.
+
+The aggregates keep no state in the stream. Each micro-batch is aggregated on
+its own and written as one partition; reading the table adds the partitions up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +26,23 @@ from chamberflow.functions import (
     truncate_time,
 )
 from chamberflow.operators.upsert import CuratedReadings
-from chamberflow.session import path_exists
-from chamberflow.streaming.common import (
-    file_stream,
-    merge_by_key,
-    run_available,
-    write_batch_partition,
-)
+from chamberflow.session import stored_table
+from chamberflow.streaming.common import file_stream, run_available, write_batch_partition
 
 
-def _keyed(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
+def _keyed(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
+
+
+def _run_partials(
+    spark: SparkSession, source: str, out: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Write ``partial`` of each micro-batch's usable rows as a partition of ``out``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(partial(_keyed(batch)), out, batch_id)
+
+    run_available(file_stream(spark, source), handle, checkpoint)
 
 
 # Upserted readings: each micro-batch merged by (chamber, time), latest delivery wins.
@@ -53,109 +64,110 @@ def read_upsert_readings(spark: SparkSession, out: str) -> DataFrame:
 # Latest reading per chamber by sample time, with the number of readings seen.
 
 LATEST_COLUMNS = [CHAMBER, TS, STATUS, "CH4", "CO2", "ChamberTC", "ingested_at"]
+_LATEST_SCHEMA = (
+    f"{CHAMBER} bigint, {TS} timestamp_ntz, {STATUS} double, CH4 double, CO2 double, "
+    "ChamberTC double, ingested_at timestamp_ntz, readings bigint"
+)
 
 
-def run_chamber_latest_reading(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    latest = (
-        _keyed(file_stream(spark, source))
-        .groupBy(CHAMBER)
-        .agg(
-            F.max_by(
-                F.struct(*[F.col(c) for c in LATEST_COLUMNS]), F.struct(TS, "ingested_at")
-            ).alias("_r"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-        .select("_r.*", "readings")
-    )
+def _latest(rows: DataFrame, readings: F.Column) -> DataFrame:
+    newest = F.max_by(F.struct(*LATEST_COLUMNS), F.struct(TS, "ingested_at"))
+    found = rows.groupBy(CHAMBER).agg(newest.alias("_r"), readings.cast("long").alias("readings"))
+    return found.select("_r.*", "readings")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch.withColumn("_p", F.lit(0)), out, [CHAMBER], "_p")
 
-    run_available(latest, handle, checkpoint, output_mode="update")
+def run_chamber_latest_reading(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    _run_partials(spark, source, out, checkpoint, lambda rows: _latest(rows, F.count(F.lit(1))))
 
 
 def read_chamber_latest_reading(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*LATEST_COLUMNS, "readings")
+    return _latest(stored_table(spark, out, _LATEST_SCHEMA), F.sum("readings"))
 
 
 # One-minute windows of mean CH4 and CO2 per chamber; no reading is dropped for lateness.
 
+_MINUTE_SCHEMA = (
+    f"{CHAMBER} bigint, window_start timestamp_ntz, readings bigint, active_readings bigint, "
+    "sum_ch4 double, n_ch4 bigint, sum_co2 double, n_co2 bigint"
+)
 
-def run_minute_gas_means(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    agg = (
-        _keyed(file_stream(spark, source))
-        .groupBy(CHAMBER, truncate_time(TS, 60).alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(is_active(STATUS)).alias("active_readings"),
-            F.sum(nan_to_null("CH4")).alias("_s_ch4"),
-            F.count(nan_to_null("CH4")).alias("_n_ch4"),
-            F.sum(nan_to_null("CO2")).alias("_s_co2"),
-            F.count(nan_to_null("CO2")).alias("_n_co2"),
-        )
+
+def _minute_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(CHAMBER, truncate_time(TS, 60).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(is_active(STATUS)).alias("active_readings"),
+        F.sum(nan_to_null("CH4")).alias("sum_ch4"),
+        F.count(nan_to_null("CH4")).alias("n_ch4"),
+        F.sum(nan_to_null("CO2")).alias("sum_co2"),
+        F.count(nan_to_null("CO2")).alias("n_co2"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(
-            spark, batch.withColumn("_day", F.to_date("window_start")), out, [CHAMBER, "window_start"], "_day"
-        )
 
-    run_available(agg, handle, checkpoint, output_mode="update")
+def run_minute_gas_means(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    _run_partials(spark, source, out, checkpoint, _minute_sums)
 
 
 def read_minute_gas_means(spark: SparkSession, out: str) -> DataFrame:
-    t = spark.read.parquet(out)
-    return t.select(
-        CHAMBER,
-        "window_start",
-        "readings",
-        "active_readings",
-        F.when(F.col("_n_ch4") > 0, F.col("_s_ch4") / F.col("_n_ch4")).alias("mean_ch4"),
-        F.when(F.col("_n_co2") > 0, F.col("_s_co2") / F.col("_n_co2")).alias("mean_co2"),
+    sums = stored_table(spark, out, _MINUTE_SCHEMA)
+
+    def mean(gas: str) -> F.Column:
+        return F.try_divide(F.sum(f"sum_{gas}"), F.sum(f"n_{gas}")).alias(f"mean_{gas}")
+
+    return sums.groupBy(CHAMBER, "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("active_readings").alias("active_readings"),
+        mean("ch4"),
+        mean("co2"),
     )
 
 
 # Hourly logging volume per chamber: readings, distinct files, last ingestion.
 
+_HOURLY_SCHEMA = (
+    f"{CHAMBER} bigint, hour_start timestamp_ntz, source_file string, readings bigint, "
+    "last_ingested timestamp_ntz"
+)
+
 
-def run_hourly_readings(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    agg = (
-        _keyed(file_stream(spark, source))
-        .groupBy(
-            CHAMBER,
-            truncate_time(TS, 3600).alias("hour_start"),
-            "source_file",
-        )
-        .agg(F.count(F.lit(1)).alias("readings"), F.max("ingested_at").alias("last_ingested"))
+def _hourly_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(CHAMBER, truncate_time(TS, 3600).alias("hour_start"), "source_file").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("ingested_at").alias("last_ingested")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(
-            spark,
-            batch.withColumn("_day", F.to_date("hour_start")),
-            out,
-            [CHAMBER, "hour_start", "source_file"],
-            "_day",
-        )
 
-    run_available(agg, handle, checkpoint, output_mode="update")
+def run_hourly_readings(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    _run_partials(spark, source, out, checkpoint, _hourly_counts)
 
 
 def read_hourly_readings(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        spark.read.parquet(out)
-        .groupBy(CHAMBER, "hour_start")
-        .agg(
-            F.sum("readings").cast("long").alias("readings"),
-            F.count(F.lit(1)).alias("files"),
-            F.max("last_ingested").alias("last_ingested"),
-        )
+    counts = stored_table(spark, out, _HOURLY_SCHEMA)
+    return counts.groupBy(CHAMBER, "hour_start").agg(
+        F.sum("readings").alias("readings"),
+        F.count_distinct("source_file").alias("files"),
+        F.max("last_ingested").alias("last_ingested"),
     )
 
 
 # Rows that arrive behind their chamber's event-time progress by more than an hour.
 
 LATE_AFTER_SECONDS = 3600.0
+_LATE_SCHEMA = (
+    f"{CHAMBER} bigint, {TS} timestamp_ntz, ingested_at timestamp_ntz, "
+    "source_file string, lag_seconds double"
+)
+_PROGRESS_SCHEMA = (
+    f"{CHAMBER} bigint, ingested_at timestamp_ntz, reached timestamp_ntz, "
+    "seen_max timestamp_ntz, batch_id bigint"
+)
+
+
+def _progress(marks: DataFrame) -> DataFrame:
+    """Per delivery of a chamber, the greatest time in it and in all earlier ones."""
+    earlier = Window.partitionBy(CHAMBER).orderBy(epoch_micros("ingested_at")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    deliveries = marks.groupBy(CHAMBER, "ingested_at").agg(F.max("reached").alias("reached"))
+    return deliveries.withColumn("seen_max", F.max("reached").over(earlier))
 
 
 def run_late_rows(
@@ -165,50 +177,39 @@ def run_late_rows(
     checkpoint: str,
     late_after_seconds: float = LATE_AFTER_SECONDS,
 ) -> None:
-    """Flag late rows; the per-chamber high-water mark is kept per batch id.
+    """Flag late rows; each chamber's progress is kept per batch id.
 
-    The state after batch ``b`` is written as partition ``b`` of the state
-    table, computed from the state of the latest earlier batch, so a replayed
-    batch recomputes the same state and the same flags.
+    Files must arrive in the order of ``ingested_at``; one delivery may be split over
+    several files and micro-batches. So the progress names the newest delivery apart from
+    all earlier ones. That after batch ``b`` is written as partition ``b``, computed from
+    the latest earlier one, so a replayed batch gives the same progress and the same flags.
+    Rows without an ingestion time are behind nothing, and nothing is behind them.
     """
     state_path = f"{out.rstrip('/')}/_state"
     rows_path = f"{out.rstrip('/')}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        if path_exists(spark, state_path):
-            prior = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).collect()[0][0]
-            state = prior.where(F.col("batch_id") == last).select(CHAMBER, "seen_max")
-        else:
-            state = spark.createDataFrame([], f"{CHAMBER} bigint, seen_max timestamp_ntz")
-        w = Window.partitionBy(CHAMBER).orderBy(epoch_micros("ingested_at")).rangeBetween(
-            Window.unboundedPreceding, -1
-        )
-        with_prev = rows.withColumn("_batch_max", F.max(TS).over(w)).join(state, CHAMBER, "left")
-        seen = F.greatest("_batch_max", "seen_max")
-        lag = micros_to_seconds(epoch_micros(seen) - epoch_micros(TS))
-        late = with_prev.where(lag > F.lit(late_after_seconds)).select(
-            CHAMBER, TS, "ingested_at", "source_file", lag.alias("lag_seconds")
+        rows = _keyed(batch).where(F.col("ingested_at").isNotNull())
+        prior = stored_table(spark, state_path, _PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
+        last = prior.agg(F.max("batch_id")).first()[0]
+        state = prior.where(F.col("batch_id") == last)
+        just_before = F.col("ingested_at") - F.expr("INTERVAL '0.000001' SECOND")
+        marks = (
+            rows.select(CHAMBER, "ingested_at", F.col(TS).alias("reached"))
+            .unionByName(state.select(CHAMBER, "ingested_at", "reached"))
+            .unionByName(state.select(CHAMBER, just_before.alias("ingested_at"), F.col("seen_max").alias("reached")))
         )
+        progress = _progress(marks)
+        lag = micros_to_seconds(epoch_micros("seen_max") - epoch_micros(TS))
+        late = rows.join(progress, [CHAMBER, "ingested_at"]).where(lag > F.lit(late_after_seconds))
+        late = late.select(CHAMBER, TS, "ingested_at", "source_file", lag.alias("lag_seconds"))
         write_batch_partition(late, rows_path, batch_id)
-        new_state = (
-            rows.select(CHAMBER, F.col(TS).alias("seen_max"))
-            .unionByName(state)
-            .groupBy(CHAMBER)
-            .agg(F.max("seen_max").alias("seen_max"))
-        )
-        write_batch_partition(new_state, state_path, batch_id)
+        newest = F.max_by(F.struct("ingested_at", "reached", "seen_max"), "ingested_at")
+        newest = progress.groupBy(CHAMBER).agg(newest.alias("_r")).select(CHAMBER, "_r.*")
+        write_batch_partition(newest, state_path, batch_id)
 
     run_available(file_stream(spark, source), handle, checkpoint)
 
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out.rstrip('/')}/rows"
-    schema = (
-        f"{CHAMBER} bigint, {TS} timestamp_ntz, ingested_at timestamp_ntz, "
-        "source_file string, lag_seconds double"
-    )
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    return stored_table(spark, f"{out.rstrip('/')}/rows", _LATE_SCHEMA)

@@ -69,7 +69,7 @@ def test_publish_replaces_only_present_chambers(spark):
     path = fresh_dir(spark, "t_publish")
     write_by_chamber(summary, path)
     write_by_chamber(summary.where(F.col("chamber_id") == 1).limit(1), path)
-    back = read_by_chamber(spark, path)
+    back = read_by_chamber(spark, path, C.SUMMARY_SCHEMA)
     counts = {row.chamber_id: row["count"] for row in back.groupBy("chamber_id").count().collect()}
     assert counts == {1: 1, 2: 1, 3: 2, 4: 1, 6: 1}
 
