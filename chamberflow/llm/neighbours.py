@@ -2,9 +2,10 @@
 
 Vectors are put into lists around centres learnt on a sample; one near a boundary is put
 into several lists. The centres form a graph that every task holds in memory: a search along
-its edges finds the lists of a vector. A query reads only the lists whose distance is within a
-ratio of the nearest one's. Lists and the queries that read them are cut into blocks, so no
-task gets more than one block of each.
+its edges finds the lists of a vector. A query reads its nearest lists and all others whose
+distance is within a ratio of the nearest one's, so it reads more of them as their number
+grows. Lists and the queries that read them are cut into blocks, so no task gets more than one
+block of each.
 
 Vectors are extended by one component so that they are equally long; then the nearest by
 distance is the one of largest inner product. Scores are sums over the original components,
@@ -35,8 +36,10 @@ MOST_LISTS = 8_192
 ROUNDS = 8
 #: Lists that one vector is put into, if they are hardly farther than the nearest.
 COPIES, COPY_RATIO = 4, 1.15
-#: Lists that a query reads at most, if they are within this ratio of the nearest distance.
-READ_LISTS, READ_RATIO = 48, 1.6
+#: A query reads all lists within this ratio of the nearest distance.
+READ_RATIO = 1.2
+#: Nearest lists that it reads in any case: one that lies on a centre has few others within the ratio.
+LEAST_LISTS = 48
 #: Rows of a list, and queries, that are compared in one task at once.
 BLOCK = 2_000
 
@@ -104,6 +107,25 @@ class CentreGraph:
             at, new = at[unknown], new[unknown]
             distance[at, new] = ((points[at] - self.centres[new]) ** 2).sum(1)
 
+    def within(self, points: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a centre: the ``least`` nearest, and all found within a ratio of the nearest distance."""
+        nearest, _ = self.search(points, least)
+        found = []
+        for point, first in zip(points, nearest, strict=True):
+            limit = ((self.centres[first[0]] - point) ** 2).sum() * ratio**2
+            inside, known = np.zeros((2, len(self.centres)), bool)
+            inside[first] = True
+            new = np.union1d(first, self.entries)
+            while len(new):
+                known[new] = True
+                new = new[((self.centres[new] - point) ** 2).sum(1) <= limit]
+                inside[new] = True
+                linked = np.zeros(len(self.centres), bool)
+                linked[self.links[new]] = True
+                new = np.flatnonzero(linked & ~known)
+            found.append(np.flatnonzero(inside))
+        return np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
+
 
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -121,7 +143,6 @@ def _lowest_ids(vectors: DataFrame, count: int) -> DataFrame:
 
 def _listed(vectors: DataFrame, graph: CentreGraph, longest: float, query: bool) -> DataFrame:
     """A row for each list that a vector is put into or, as a query, reads."""
-    count, ratio = (READ_LISTS, READ_RATIO) if query else (COPIES, COPY_RATIO)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,11 +154,23 @@ def _listed(vectors: DataFrame, graph: CentreGraph, longest: float, query: bool)
                     points, last = points * (longest / norms)[:, None], np.zeros(len(points))
                 else:
                     last = np.sqrt(np.maximum(longest**2 - norms**2, 0))
-                lists, far = graph.search(np.column_stack([points, last]), count)
-                at, place = np.nonzero(far <= far[:, :1] * ratio + 1e-9)
-                yield pd.DataFrame(
-                    {"list": lists[at, place], "id": rows["id"].to_numpy()[at], "vector": rows["vector"].to_numpy()[at]}
-                )
+                points = np.column_stack([points, last])
+                if query:
+                    at, lists = graph.within(points, READ_RATIO, LEAST_LISTS)
+                else:
+                    near, far = graph.search(points, COPIES)
+                    at, place = np.nonzero(far <= far[:, :1] * COPY_RATIO + 1e-9)
+                    lists = near[at, place]
+                # Few rows at once: a query may read thousands of lists.
+                for first in range(0, len(at), 20_000):
+                    some = slice(first, first + 20_000)
+                    yield pd.DataFrame(
+                        {
+                            "list": lists[some],
+                            "id": rows["id"].to_numpy()[at[some]],
+                            "vector": rows["vector"].to_numpy()[at[some]],
+                        }
+                    )
 
     return vectors.mapInPandas(run, "list int, id long, vector array<double>")
 

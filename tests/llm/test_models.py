@@ -66,3 +66,16 @@ def test_neighbours_equal_brute_force(spark):
         hits += len(set(best) & set(found[i]))
     assert hits >= 0.9 * 5 * 45 and set(found) == set(range(0, 900, 20))
     assert neighbours.nearest_neighbours(asked.limit(0), table.limit(0), 5).count() == 0
+
+
+def test_neighbours_among_many_lists(spark, monkeypatch):
+    """Random vectors have neighbours in many lists; short lists make many of a small table."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    points = np.random.default_rng(6).normal(size=(12_200, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    rows = neighbours.nearest_neighbours(table.where("id >= 12000"), table.where("id < 12000"), 20).collect()
+    found = {(r.query_id, r.vec_id) for r in rows}
+    order = np.argsort(-points[12_000:] @ points[:12_000].T, axis=1)[:, :20]
+    best = {(12_000 + i, int(j)) for i, own in enumerate(order) for j in own}
+    assert len(found & best) >= 0.9 * len(best)
