@@ -35,8 +35,8 @@ from chamberflow.session import materialize, table_path
 #: Values in a sketch. Of a pair at 85 % similarity fewer than half are shared once in two
 #: million pairs.
 SKETCH = 32
-#: Values in the longer sketch that pairs of long lists are told apart by. It understates the
-#: similarity of a pair by more than so many per cent once in a million pairs.
+#: Values in the longer sketch that pairs of long lists are told apart by. It understates a
+#: similarity of 80 % or more by over so many per cent in fewer than one of ten million pairs.
 LONG_SKETCH, MARGIN = 128, 20
 #: Members up to which all pairs of a list are compared.
 SHORT_LIST = 40
@@ -134,7 +134,9 @@ def _left_pairs(long: DataFrame, sets: DataFrame, groups: DataFrame, percent: in
     mixed = members.groupBy("value").agg(F.min("group").alias("least"), F.max("group").alias("most"))
     members = members.join(mixed.where("least != most"), "value").select("key", "group").distinct()
     texts = materialize(sets.join(members, "key").select("key", "group", "shingles"), "mixed_lists")
-    lists = _lists(texts.withColumn("sketch", F.slice("shingles", 1, LONG_SKETCH)), "shingles", percent)
+    # The hashes are ordered as unsigned numbers; with the first bit changed, signed ones have that order.
+    sketch = F.transform(F.slice("shingles", 1, LONG_SKETCH), lambda x: x.bitwiseXOR(F.lit(-(2**63))))
+    lists = _lists(texts.withColumn("sketch", sketch), "shingles", percent)
     lists = lists.join(texts.select("key", "group", F.size("shingles").alias("n")), "key")
     columns = ["key", "group", "n", "rarer", "sketch"]
     lists = materialize(lists.select("value", *columns), "full_lists")
@@ -143,9 +145,12 @@ def _left_pairs(long: DataFrame, sets: DataFrame, groups: DataFrame, percent: in
     # In the list of the rarest shingle that they share, two texts share none of the rarer ones.
     most = F.least(F.col("n") - F.col("rarer"), F.col("other_n") - F.col("other_rarer"))
     possible = most * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
-    overlap = F.size(F.array_intersect("sketch", "other_sketch"))
-    margin = F.when(F.greatest("n", "other_n") > LONG_SKETCH, MARGIN).otherwise(0)
-    similar = overlap * 100 >= (F.size("sketch") + F.size("other_sketch") - overlap) * (percent - margin)
+    # The least values of both sets together are a sample of their union, whatever the sets' sizes.
+    cut = F.greatest("n", "other_n") > LONG_SKETCH
+    both = F.sort_array(F.array_union("sketch", "other_sketch"))
+    sample = F.when(cut, F.slice(both, 1, LONG_SKETCH)).otherwise(both)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch", "other_sketch"), sample))
+    similar = shared * 100 >= F.size(sample) * (percent - F.when(cut, MARGIN).otherwise(0))
     pairs = lists.join(right, "value").where(apart & possible & similar)
     return materialize(pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct(), "left_pairs")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chamberflow.llm import decontamination, near_duplicates, repeated_bytes, secrets, sentencepieces, sharding
+from chamberflow.llm.shingles import shingle_sets
 
 WORDS = "the of and chamber rice field water gas flux soil plant night river stone tree cloud".split()
 
@@ -72,6 +73,18 @@ def test_near_duplicates_among_many_versions_of_one_page(spark):
     assert found == dict(enumerate(want))
 
 
+def test_shortened_and_extended_pages_are_compared(spark):
+    """Pairs at just 85 % where one text is the other with its end cut off."""
+    pages = [[f"page{i}word{j}" for j in range(402)] for i in range(500)]
+    texts = {f"{kind}{i}": " ".join(p[:n]) for i, p in enumerate(pages) for kind, n in (("long", 402), ("short", 342))}
+    hashes = [s.view(np.int64).tolist() for s in shingle_sets(list(texts.values()), 3)]
+    sets = spark.createDataFrame(list(zip(texts, hashes)), "key string, shingles array<long>")
+    lists = spark.createDataFrame([(i, f"{kind}{i}") for i in range(500) for kind in ("long", "short")], "value long, key string")
+    groups = spark.createDataFrame([], "node string, component string")
+    found = {(r.a, r.b) for r in near_duplicates._left_pairs(lists, sets, groups, 85).collect()}
+    assert len(found) == 500
+
+
 def test_repeated_bytes(docs):
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
     seen, expected = {}, {}
