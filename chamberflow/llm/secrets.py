@@ -1,7 +1,9 @@
 """Secrets in texts: known credential forms, and tokens that pass tests of randomness.
 
 Credentials of a known form (a value assigned to a password-like name, an access key,
-a long hexadecimal number) are found by pattern. Any other long token is tested:
+a long hexadecimal number) are found by pattern. Any other long token is tested, and of a
+token with ``=`` inside, such as name=value, each side. Where no alphabet holds all characters,
+as in many urls, the parts between ``/`` and ``+`` and those between ``-`` and ``_`` are tested:
 
 * its encoding is the smallest usual alphabet that holds all its characters;
 * a runs test and a lag-1 serial correlation must not contradict a random order;
@@ -20,6 +22,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +70,12 @@ ALPHABETS = (
     _UPPER + _LOWER + _DIGITS + "-_",
 )
 
+#: What stands between equals signs; at a token's end they are padding.
+_SIDE = re.compile(r"[^=]+(?:=+\Z)?")
+#: Each of the two largest alphabets lacks one of these pairs; a text with both is in no alphabet.
+_SEPARATORS = (re.compile(r"[+/]"), re.compile(r"[_-]"))
+_PARTS = (re.compile(r"[^+/]+"), re.compile(r"[^_-]+"))
+
 _SPAN = [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *_SPAN]))
 _TESTED = T.ArrayType(
@@ -112,6 +122,21 @@ def randomness(token: str) -> int:
     return min(MOST_EVIDENCE, int(-10 * math.log10(max(p, 1e-300))))
 
 
+def tested_parts(token: str) -> list[tuple[int, int, int]]:
+    """Start, end and evidence of what is tested in a token; of parts that overlap the one most random for its length."""
+    found = set()
+    for side in _SIDE.finditer(token):
+        mixed = all(separators.search(side[0]) for separators in _SEPARATORS)
+        parts = (m for p in _PARTS for m in p.finditer(token, *side.span())) if mixed else (side,)
+        found.update(m.span() for m in parts if m.end() - m.start() >= LEAST_TOKEN)
+    taken, kept = bytearray(len(token)), []
+    for evidence, start, end in sorted(((randomness(token[a:b]), a, b) for a, b in found), key=lambda x: (-x[0] / (x[2] - x[1]), x)):
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            kept.append((start, end, evidence))
+    return sorted(kept)
+
+
 def _runs(inside: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Start and end of each unbroken run of at least ``least`` true values."""
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
@@ -141,21 +166,15 @@ def scan_text(text: str, hex_runs: list[tuple[int, int]], tokens: list[tuple[int
         found = (m for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED)
         known += [(m.start(), KINDS.index("assign"), m.end()) for m in found]
     known.sort()
+    starts = [start for start, _, _ in known]
+    reach = [0, *accumulate((end for _, _, end in known), max)]
     tested = []
-    at = reach = 0
-    for start, end in tokens:
-        while at < len(known) and known[at][0] < end:
-            reach = max(reach, known[at][2])
-            at += 1
-        if reach <= start:
-            tested.append(
-                {
-                    "start": start,
-                    "end": end,
-                    "size_class": (end - start).bit_length(),
-                    "evidence": randomness(text[start:end]),
-                }
-            )
+    for first, last in tokens:
+        for a, b, evidence in tested_parts(text[first:last]):
+            start, end = first + a, first + b
+            if reach[bisect_left(starts, end)] <= start:
+                size_class = (end - start).bit_length()
+                tested.append({"start": start, "end": end, "size_class": size_class, "evidence": evidence})
     return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in known], tested
 
 

@@ -147,6 +147,29 @@ def test_secrets(spark):
     assert clean[3] == "see [SECRET] here" and clean[4] is None and clean[5] == rows[4][1]
 
 
+def test_secrets_within_longer_tokens(spark):
+    # Credentials made up for the test.
+    value = "q7Zp2LxV9mKd4TbRw8YcHs3NfJg6UaEo5iXk1BvQ"
+    rows = [
+        (1, f"auth={value} end"),
+        (2, f"CLIENT_KEY={value}== end"),
+        (3, f"https://example.org/my-files/of_today/{value}/list"),
+        (4, f"run-of/{value[:20]}-{value[20:]}/x"),
+        (5, f"my-key_{value[:20]}/{value[20:]}"),
+        (6, "https://example.org/some-ordinary/path_of_words/without=anything_that/is-secret"),
+    ]
+    table = spark.createDataFrame(rows, "id long, text string")
+    clean = {r.id: r.text for r in secrets.redact_secrets(table).collect()}
+    assert clean == {
+        1: "auth=[SECRET] end",
+        2: "CLIENT_KEY=[SECRET] end",
+        3: "https://example.org/my-files/of_today/[SECRET]/list",
+        4: "run-of/[SECRET]/x",
+        5: "my-key_[SECRET]",
+        6: rows[5][1],
+    }
+
+
 def test_contained_items(spark, docs):
     items = [(1, _text(4, 30).upper()), (2, _text(77, 30)), (3, None), (4, "two words"), (5, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
