@@ -596,3 +596,104 @@ EXTRACT_SESSIONS_FROM_LOGGER_FILES_SQL = (
     + ","
     + SESSION_SUMMARY_SQL[len("WITH ") :].replace(_READINGS, _LOGGER_READINGS, 1)
 )
+
+CHAMBER_DRIFT_REPORT_SQL = "WITH " + _READINGS + """,
+idle AS (
+    SELECT ChamberID AS chamber_id, CAST(date_trunc('week', TIMESTAMP) AS DATE) AS week,
+           CASE WHEN isnan(CH4) THEN NULL ELSE CH4 END AS ch4,
+           CASE WHEN isnan(CO2) THEN NULL ELSE CO2 END AS co2
+    FROM readings WHERE ChamberStatus = 0
+),
+weeks AS (
+    SELECT chamber_id, week, count(*) AS idle_readings,
+           median(ch4) AS ch4_baseline, median(co2) AS co2_baseline
+    FROM idle GROUP BY chamber_id, week
+)
+SELECT *,
+       ch4_baseline - last_value(ch4_baseline IGNORE NULLS) OVER earlier AS ch4_change,
+       co2_baseline - last_value(co2_baseline IGNORE NULLS) OVER earlier AS co2_change
+FROM weeks
+WINDOW earlier AS (PARTITION BY chamber_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+_IN_TIME_READINGS = _READINGS.replace(
+    "TIMESTAMP IS NOT NULL", "TIMESTAMP IS NOT NULL AND ingested_at <= TIMESTAMP + INTERVAL 86400 SECOND"
+)
+
+LATE_DATA_REVISIONS_SQL = (
+    "WITH old AS (" + SESSION_SUMMARY_SQL.replace(_READINGS, _IN_TIME_READINGS) + "), new AS (" + SESSION_SUMMARY_SQL + """)
+SELECT chamber_id, active_start,
+       CASE WHEN o.session_key IS NULL THEN 'added'
+            WHEN n.session_key IS NULL THEN 'removed'
+            WHEN o.active_end <> n.active_end OR o.total_records <> n.total_records THEN 'changed'
+            ELSE 'same' END AS change,
+       o.active_end AS old_active_end, n.active_end AS new_active_end,
+       o.total_records AS old_total_records, n.total_records AS new_total_records,
+       o.avg_ch4 AS old_avg_ch4, n.avg_ch4 AS new_avg_ch4
+FROM old o FULL JOIN new n USING (chamber_id, active_start)
+"""
+)
+
+EBULLITION_FLUX_PARTITION_SQL = "WITH " + _FLUX + """,
+pts AS (
+    SELECT DISTINCT n.session_number, r.*
+    FROM numbered n JOIN readings r
+      ON r.ChamberID = n.ChamberID AND r.TIMESTAMP BETWEEN n.start_time AND n.end_time
+    WHERE r.ChamberStatus IS NOT NULL AND r.ChamberStatus <> 0
+      AND r.CH4 IS NOT NULL AND NOT isnan(r.CH4)
+),
+differences AS (
+    SELECT session_number, TIMESTAMP, CH4,
+           CH4 - lag(CH4) OVER (PARTITION BY session_number ORDER BY TIMESTAMP, CH4) AS d,
+           row_number() OVER (PARTITION BY session_number ORDER BY TIMESTAMP, CH4) AS place,
+           row_number() OVER (PARTITION BY session_number ORDER BY TIMESTAMP DESC, CH4 DESC) AS place_from_end
+    FROM pts
+),
+parts AS (
+    SELECT session_number, count(*) FILTER (WHERE abs(d) > 0.3) AS steps,
+           sum(CH4) FILTER (WHERE place_from_end = 1) - sum(CH4) FILTER (WHERE place = 1) AS total,
+           coalesce(sum(d) FILTER (WHERE abs(d) <= 0.3), 0) AS diffusive,
+           coalesce(sum(d) FILTER (WHERE abs(d) > 0.3), 0) AS ebullitive,
+           nullif((epoch_us(max(TIMESTAMP)) - epoch_us(min(TIMESTAMP))) / 1000000.0, 0) AS seconds
+    FROM differences GROUP BY session_number
+)
+SELECT f.session_number, f.chamber_id, f.start_time, coalesce(p.steps, 0) AS steps,
+       CASE WHEN area > 0 THEN total / seconds * moles / area END AS total_flux,
+       CASE WHEN area > 0 THEN diffusive / seconds * moles / area END AS diffusive_flux,
+       CASE WHEN area > 0 THEN ebullitive / seconds * moles / area END AS ebullitive_flux
+FROM flux f LEFT JOIN parts p ON f.session_number = p.session_number
+"""
+
+TREATMENT_WARMING_COMPARISON_SQL = "WITH " + _FLUX + """,
+by_chamber AS (
+    SELECT f.treatment, f.chamber_id, count(*) AS sessions, avg(ch4_flux) AS ch4_flux, avg(n2o_flux) AS n2o_flux,
+           avg(3.6 * (27 * 16.04 * ch4_flux + 273 * 44.01 * n2o_flux / 1000)) AS warming
+    FROM fluxes f JOIN chambers c ON f.chamber_id = c.chamber_id
+    WHERE ch4_flux IS NOT NULL AND n2o_flux IS NOT NULL AND collar_area_m2 > 0 AND chamber_volume_l >= 1
+    GROUP BY f.treatment, f.chamber_id
+),
+regimes AS (
+    SELECT treatment, count(*) AS chambers, CAST(sum(sessions) AS BIGINT) AS sessions, avg(ch4_flux) AS ch4_flux,
+           avg(n2o_flux) AS n2o_flux, avg(warming) AS warming, stddev_samp(warming) / sqrt(count(*)) AS warming_se
+    FROM by_chamber GROUP BY treatment
+)
+SELECT r.*, r.warming - cf.warming AS diff_to_cf,
+       sqrt(r.warming_se * r.warming_se + cf.warming_se * cf.warming_se) AS diff_se
+FROM regimes r LEFT JOIN regimes cf ON cf.treatment = 'CF' AND r.treatment <> 'CF'
+"""
+
+_LOGGER_FLUX = _PARSED_LINES + "," + _FLUX.replace(_READINGS, _LOGGER_READINGS, 1)
+
+RELEASE_FLUXES_FROM_LOGGER_FILES_SQL = _LOGGER_FLUX + """
+SELECT f.session_number, f.chamber_id, f.start_time, n.end_time, f.treatment, f.ch4_flux, f.co2_flux, f.n2o_flux,
+       CASE WHEN c.chamber_id IS NULL THEN 'unknown chamber'
+            WHEN n.start_time < c.installed_at OR n.end_time > c.removed_at THEN 'outside deployment'
+            WHEN c.collar_area_m2 IS NULL OR c.chamber_volume_l IS NULL OR c.collar_area_m2 <= 0
+                 OR c.chamber_volume_l < 1 THEN 'bad geometry'
+            WHEN EXISTS (SELECT 1 FROM readings r
+                         WHERE r.ChamberID = f.chamber_id AND r.ChamberStatus < 0
+                           AND r.TIMESTAMP BETWEEN n.start_time AND n.end_time) THEN 'sensor fault'
+            WHEN f.ch4_flux IS NULL THEN 'no flux' END AS reject_reason
+FROM fluxes f JOIN numbered n ON f.session_number = n.session_number
+LEFT JOIN chambers c ON c.chamber_id = f.chamber_id
+"""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chamberflow.operators import quality as Q
 from chamberflow.operators import runs
+from chamberflow.operators.drift import baseline_changes, weekly_baselines
+from chamberflow.operators.extract import extract_sessions
 from chamberflow.operators.metadata import deployment_coverage
+from chamberflow.operators.revisions import DEFAULT_DELAY_SECONDS, known_in_time, session_revisions
 from chamberflow.plans.sessions import numbered_periods, readings
 from chamberflow.sources.chambers import chambers_table, clean_chambers
-from chamberflow.sources.readings import readings_table
+from chamberflow.sources.readings import normalize_readings, readings_table
 
 
 def status_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +62,18 @@ def clean_chambers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deployment_coverage_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deployment_coverage(readings(spark, tables_dir), chambers_table(spark, tables_dir))
+
+
+def chamber_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baseline_changes(weekly_baselines(readings(spark, tables_dir)))
+
+
+def late_data_revisions_job(
+    spark: SparkSession, tables_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS
+) -> DataFrame:
+    """Sessions found from the readings that came in time, compared with those from all readings."""
+    raw = readings_table(spark, tables_dir)
+    old, new = (
+        extract_sessions(normalize_readings(df))[1] for df in (known_in_time(raw, delay_seconds), raw)
+    )
+    return session_revisions(old, new)
