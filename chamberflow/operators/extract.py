@@ -18,12 +18,14 @@ from chamberflow.functions import (
 from chamberflow.operators.intervals import (
     DEFAULT_JOIN_BUCKET_SECONDS,
     DEFAULT_PADDING_SECONDS,
+    are_few_ranges,
     pad_periods,
     range_join,
 )
 from chamberflow.operators.numbering import number_sessions
 from chamberflow.operators.ordered import merge_groups
 from chamberflow.operators.runs import DEFAULT_SLICE_SECONDS, active_periods
+from chamberflow.session import materialize
 
 SESSION_ROW_COLUMNS = READING_COLUMNS + [
     "session_number",
@@ -68,6 +70,8 @@ def session_rows(
     One row per (reading, period) of the same chamber with the reading inside
     ``[start - before, end + after]``. Overlapping cuts repeat readings and
     repeated readings stay repeated; a period matching nothing gives no row.
+    ``numbered`` is read twice, so it should be a stored table: its cuts are
+    counted first, and a few are joined without moving the readings.
     """
     if bucket_seconds is None:
         bucket_seconds = join_bucket_for(before, after)
@@ -76,7 +80,10 @@ def session_rows(
         before,
         after,
     )
-    joined = range_join(readings.select(*READING_COLUMNS), cuts, bucket_seconds=bucket_seconds)
+    few = are_few_ranges(cuts, bucket_seconds=bucket_seconds)
+    joined = range_join(
+        readings.select(*READING_COLUMNS), cuts, bucket_seconds=bucket_seconds, few_ranges=few
+    )
     return joined.select(
         *READING_COLUMNS,
         "session_number",
@@ -137,8 +144,11 @@ def extract_sessions(
     after: float = DEFAULT_PADDING_SECONDS,
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
-    """The whole extraction as two lazy DataFrames: ``(session rows, summary)``."""
-    numbered = number_sessions(active_periods(readings, pairing, slice_seconds))
+    """The whole extraction: ``(session rows, summary)``, both computed when they are read.
+
+    The periods are found right away and written to the shared folder, since both need them.
+    """
+    numbered = materialize(number_sessions(active_periods(readings, pairing, slice_seconds)), "numbered_periods")
     rows = session_rows(readings, numbered, before, after)
     return rows, session_summary(rows)
 

@@ -4,11 +4,12 @@ import inspect
 
 import pytest
 
-from chamberflow.plans import analysis, reports, sessions
+from chamberflow.operators import intervals
+from chamberflow.plans import analysis, fluxes, reports, sessions
 
 JOBS = [
     (mod, name)
-    for mod in (sessions, reports, analysis)
+    for mod in (sessions, reports, analysis, fluxes)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if name.endswith("_job") and fn.__module__ == mod.__name__
 ]
@@ -33,3 +34,14 @@ def test_readings_scan_prunes_and_pushes_filters(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ChamberID), IsNotNull(TIMESTAMP)]" in plan
     assert "ReadSchema: struct<TIMESTAMP:timestamp_ntz,ChamberID:bigint,ChamberStatus:double>" in plan
+
+
+def test_few_cuts_are_broadcast_and_many_shuffled(spark, data_root, monkeypatch):
+    """Both joins give the same session rows, also those of cuts that overlap heavily."""
+    rows = {}
+    for most, join, other in ((10**9, "BroadcastHashJoin", "SortMergeJoin"), (0, "SortMergeJoin", "BroadcastHashJoin")):
+        monkeypatch.setattr(intervals, "MOST_BROADCAST_COPIES", most)
+        df = sessions.session_rows_wide_padding_job(spark, f"{data_root}/sf0.001")
+        assert join in _plan(df) and other not in _plan(df)
+        rows[join] = sorted(map(str, df.collect()))
+    assert rows["BroadcastHashJoin"] == rows["SortMergeJoin"] != []
