@@ -45,14 +45,16 @@ def with_text_columns(
     """
     new = {f.name.lower() for f in outputs.fields} | ({text_col.lower()} if not keep_text else set())
     kept = [c for c in df.columns if c.lower() not in new]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias(_TEXT))
+    read = text_col if text_col in kept else _TEXT  # a text that is kept is sent to Python only once
+    extra = [F.col(f"`{text_col}`").alias(_TEXT)] if read == _TEXT else []
+    source = df.select(*[F.col(f"`{c}`") for c in kept], *extra)
     schema = T.StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *outputs.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            for rows in text_slices(batch, _TEXT):
-                texts = [t or "" for t in rows.column(_TEXT).to_pylist()]
+            for rows in text_slices(batch, read):
+                texts = [t or "" for t in rows.column(read).to_pylist()]
                 arrays = function(texts)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(i) for i in range(len(kept))] + arrays, names=schema.fieldNames()

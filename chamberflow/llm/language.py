@@ -8,15 +8,16 @@ times that each piece is used, over all segmentations of the words seen.
 Defined results: a text without a letter (null and empty ones too) gets ``und`` and the
 score 0; equal texts get equal results; in an empty table nothing is learnt and nothing
 returned; languages that tie are taken in alphabetical order; columns named like a
-result are replaced. Runs of over :data:`LONGEST_WORD` letters are cut into stretches of
-that length.
+result are replaced. Letters are those of any script; digits, also those such as ² and Ⅳ, aren't.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,10 @@ from chamberflow.llm.batches import with_text_columns
 from chamberflow.session import table_path
 
 UNDETERMINED = "und"
-#: Letters that are scored at once.
-LONGEST_WORD = 24
-#: Letters of the longest piece that is used.
-LONGEST_PIECE = 8
+#: Letters that are scored at once; longer words are scored stretch by stretch.
+STRETCH = 24
+#: Different words that are scored at once.
+WORD_BLOCK = 8_192
 #: Expected number of texts of each language that a model is learnt from, at most.
 TRAINING_TEXTS = 1_000
 ROUNDS = 4
@@ -41,19 +42,25 @@ PRIOR_USES = 0.02
 #: Chance of a letter outside the vocabulary.
 UNKNOWN_LETTER = 1e-7
 
-_WORDS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
+@cache
+def _letters() -> re.Pattern[str]:
+    """Runs of letters; to regular expressions some numerals are letters too."""
+    numerals = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha())
+    return re.compile(rf"[^\W_{numerals}]+")
+
+
 def words_of(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+    return _letters().findall(text.lower())
 
 
 class Pieces:
     """The letter sequences of a vocabulary, and where they occur in words."""
 
     def __init__(self, vocabulary: list[str]):
-        found = sorted({p for p in vocabulary if p and len(p) <= LONGEST_WORD}, key=lambda p: (len(p), p))
+        found = sorted({p for p in vocabulary if 0 < len(p) <= STRETCH}, key=lambda p: (len(p), p))
         self.count = len(found)
         self.longest = max(map(len, found), default=1)
         keys = self._keys(found)
@@ -73,7 +80,7 @@ class Pieces:
         points[:] = letters
         factor, mixed, keys = np.uint64(0x9E3779B97F4A7C15), points + np.uint64(1), []
         keys.append(mixed)
-        for length in range(2, self.longest + 1):
+        for length in range(2, min(self.longest, width) + 1):
             tail = np.zeros_like(points)
             tail[:, : width - length + 1] = points[:, length - 1 :] + np.uint64(1)
             mixed = (mixed ^ mixed >> np.uint64(29)) * factor + tail
@@ -101,16 +108,17 @@ def _chance(chances: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
     return np.maximum(chance, UNKNOWN_LETTER) if length == 1 else chance
 
 
-def forward(found: np.ndarray, sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def forward(found: np.ndarray, sizes: np.ndarray, chances: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
     """Chance of each word's first 0, 1, 2... letters, summed over all segmentations.
 
     Words come longest first. ``chances`` has a row for each piece and a last one of
-    zeros; a column for each language.
+    zeros; a column for each language. ``known`` has the first results, if there are any.
     """
     lengths, words, width = found.shape
     total = np.zeros((width + 1, words, chances.shape[1]))
-    total[0] = 1
-    for end in range(1, width + 1):
+    start = 1 if known is None else len(known)
+    total[:start] = 1 if known is None else known
+    for end in range(start, width + 1):
         n = np.searchsorted(-sizes, -end, "right")  # words with so many letters
         for length in range(1, min(lengths, end) + 1):
             piece = found[length - 1, :n, end - length]
@@ -118,6 +126,29 @@ def forward(found: np.ndarray, sizes: np.ndarray, chances: np.ndarray) -> np.nda
     return total
 
 
+def log_chances(pieces: Pieces, words: list[str], chances: np.ndarray) -> np.ndarray:
+    """Logarithm of each word's chance in each language; words come longest first.
+
+    Pieces may reach from one stretch of letters into the next, so the results for the last letters
+    of a stretch are carried over, scaled to keep them from vanishing.
+    """
+    overlap = pieces.longest - 1
+    logs, known, lead = np.zeros((len(words), chances.shape[1])), None, 0
+    for start in range(0, len(words[0]), STRETCH):
+        words = [w for w in words if len(w) > start]
+        found, sizes = pieces.within([w[start - lead : start + STRETCH] for w in words])
+        total = forward(found, sizes, chances, None if known is None else known[:, : len(words)])
+        going = sum(len(w) > start + STRETCH for w in words)
+        ended = np.arange(going, len(words))
+        logs[ended] += np.log(np.maximum(total[sizes[ended], ended], 1e-300))
+        lead = min(overlap, start + STRETCH)
+        known = total[len(total) - 1 - lead :, :going]
+        scale = np.maximum(known.max(0), 1e-300)
+        known = known / scale
+        logs[:going] += np.log(scale)
+    return logs
+
+
 def expected_uses(found: np.ndarray, sizes: np.ndarray, times: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """How often each piece is used in ``times`` of each word, over all segmentations."""
     lengths, words, width = found.shape
@@ -157,10 +188,10 @@ class LanguageModel:
                 known = pa.array([w for own in words for w in own]).dictionary_encode()
                 different = np.array(known.dictionary.to_pylist(), object)
                 order = np.argsort([-len(w) for w in different], kind="stable")
-                found, sizes = pieces.within(different[order].tolist())
-                chance = forward(found, sizes, self.chances)[sizes, np.arange(len(sizes))]
-                logs = np.empty_like(chance)
-                logs[order] = np.log(np.maximum(chance, 1e-300))
+                logs = np.empty((len(order), len(self.languages)))
+                for start in range(0, len(order), WORD_BLOCK):
+                    block = order[start : start + WORD_BLOCK]
+                    logs[block] = log_chances(pieces, different[block].tolist(), self.chances)
                 logs = logs[known.indices.to_numpy()]
                 has = np.flatnonzero(counts)
                 first = (np.cumsum(counts) - counts)[has]
@@ -174,12 +205,12 @@ class LanguageModel:
 
 
 def public_vocabulary(model_file: str) -> list[str]:
-    """Lower-case letter sequences of up to :data:`LONGEST_PIECE` letters in a SentencePiece model."""
+    """Lower-case letter sequences in a SentencePiece model."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i).strip("▁").lower() for i in range(model.vocab_size()))
-    return sorted({p for p in pieces if p.isalpha() and len(p) <= LONGEST_PIECE})
+    return sorted({p for p in pieces if p.isalpha()})
 
 
 def learn_languages(
@@ -202,7 +233,9 @@ def learn_languages(
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         pieces = Pieces(vocabulary)
-        seen = pd.Series([w for t in group["text"] for w in words_of(t)], dtype=object).value_counts()
+        words = (w for t in group["text"] for w in words_of(t))
+        stretches = [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
+        seen = pd.Series(stretches, dtype=object).value_counts()
         chances = np.full(pieces.count + 1, 1 / pieces.count)
         chances[-1] = 0
         if len(seen):

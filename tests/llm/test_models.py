@@ -11,11 +11,11 @@ def test_languages_are_told_apart(spark):
         "de": "das wasser des flusses ist warm und die leute gehen nach hause",
     }
     rows = [(t, lang) for lang, text in texts.items() for t in (text, text[::1] + " " + text[:20])]
-    table = spark.createDataFrame([*rows, (None, "en"), ("123 ...", "de")], "text string, lang string")
+    table = spark.createDataFrame([*rows, (None, "en"), ("123 ...", "de"), ("² ½ Ⅳ", "de")], "text string, lang string")
     model = language.learn_languages(table, language.default_vocabulary_file())
     found = {r.text: r.lang_pred for r in language.predict_languages(table, model).collect()}
     assert all(found[t] == lang for t, lang in rows)
-    assert found[None] == found["123 ..."] == "und"
+    assert found[None] == found["123 ..."] == found["² ½ Ⅳ"] == "und"
 
 
 def test_forward_sums_all_segmentations():
@@ -26,6 +26,36 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(total, [0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1, 0.4 * 0.3 + 0.2])
 
 
+def test_scores_equal_a_plain_sum_over_segmentations():
+    """Also for words much longer than a stretch, and where pieces reach from one into the next."""
+    rng = np.random.default_rng(7)
+    vocabulary = sorted({"".join(rng.choice(list("abc"), n)) for n in range(1, 17) for _ in range(40)})
+    pieces = language.Pieces(vocabulary)
+    chances = np.vstack([rng.dirichlet(np.ones(pieces.count), 2).T, np.zeros(2)])
+    found, _ = pieces.within(vocabulary)
+    number = {p: found[len(p) - 1, i, 0] for i, p in enumerate(vocabulary)}
+
+    def plain(word, column):
+        logs = [0.0]
+        for end in range(1, len(word) + 1):
+            terms = [
+                logs[start] + np.log(max(chances[number.get(word[start:end], -1), column], 1e-7 if end - start == 1 else 0))
+                for start in range(max(0, end - 16), end)
+                if end - start == 1 or word[start:end] in number
+            ]
+            logs.append(np.logaddexp.reduce(terms))
+        return logs[-1]
+
+    model = language.LanguageModel(["x", "y"], vocabulary, chances)
+    texts = [" ".join("".join(rng.choice(list("abcd"), n)) for n in own) for own in ([3, 1, 24, 25], [700, 49, 48, 2], [5000], [1])]
+    labels, scores = model.scorer()([*texts, "", "42"])
+    for text, label, score in zip(texts, labels.to_pylist(), scores.to_pylist()):
+        x, y = (sum(plain(word, column) for word in text.split()) for column in (0, 1))
+        assert label == ("x" if x >= y else "y")
+        assert np.isclose(score, 1 / (1 + np.exp(-abs(x - y))))
+    assert labels.to_pylist()[4:] == ["und", "und"]
+
+
 def test_grades_are_ordered():
     rng = np.random.default_rng(3)
     grades = rng.integers(0, 3, 600)
