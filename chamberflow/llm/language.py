@@ -15,9 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -42,18 +40,16 @@ PRIOR_USES = 0.02
 #: Chance of a letter outside the vocabulary.
 UNKNOWN_LETTER = 1e-7
 
+_WORDS = re.compile(r"[^\W\d_]+")
 RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
-@cache
-def _letters() -> re.Pattern[str]:
-    """Runs of letters; to regular expressions some numerals are letters too."""
-    numerals = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha())
-    return re.compile(rf"[^\W_{numerals}]+")
-
-
 def words_of(text: str) -> list[str]:
-    return _letters().findall(text.lower())
+    """Runs of letters in lower case."""
+    words = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()  # without numerals such as ²
 
 
 class Pieces:
