@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -105,3 +107,19 @@ def materialize(df, name: str = "intermediate"):
     path = fresh_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, name: str = "intermediate") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table that nothing reads after the ``with`` block.
+
+    Only the folder that was written here is removed, so results of the block must be written within it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
