@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.llm.batches import list_array, with_text_columns
-from chamberflow.session import materialize, table_path
+from chamberflow.session import materialize, table_path, temporary_table
 
 LENGTH = 100
 #: Bytes of the short strings that windows are filed by.
@@ -186,11 +186,11 @@ def _repeats(docs: DataFrame) -> DataFrame:
     """``id``, ``text_hash`` and sorted ``spans`` of the documents with repeated strings."""
     runs = with_text_columns(docs, "text", _RUNS, lambda: _runs_of, False)
     runs = runs.select("id", "text_hash", F.explode(F.arrays_zip("value", "at", "windows", "digest")).alias("run"))
-    runs = materialize(runs.select("id", "text_hash", "run.*"), "window_runs")
-    common = runs.groupBy("value").count().where("count > 1").select("value")
-    # Written first, so that the join can split the runs of one very common value.
-    common = materialize(common, "common_values")
-    runs = materialize(runs.join(common, "value", "left_semi"), "common_runs")
+    with temporary_table(runs.select("id", "text_hash", "run.*"), "window_runs") as every:
+        common = every.groupBy("value").count().where("count > 1").select("value")
+        # Written first, so that the join can split the runs of one very common value.
+        common = materialize(common, "common_values")
+        runs = materialize(every.join(common, "value", "left_semi"), "common_runs")
     place = F.struct("id", "text_hash", "at")
     first = runs.groupBy("value", "digest", "windows").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     first = materialize(first, "first_runs")
@@ -216,8 +216,10 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``removed_bytes`` counts what is missing, ``removed_runs`` the gaps.
     """
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    keys = [F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63))).alias("id"), F.hash(text).alias("text_hash")]
+    names = [c for c in df.columns if c.lower() not in ("kept_bytes", "removed_bytes", "removed_runs")]
+    df = df.select(F.struct("*").alias("_row"))  # so that no column takes a name that is used here
+    text = F.coalesce(F.col("_row")[text_col], F.lit(""))
+    keys = [F.coalesce(F.col("_row")[id_col].cast("long"), F.lit(-(2**63))).alias("id"), F.hash(text).alias("text_hash")]
     docs = df.select(*keys, text.alias("text")).where(F.octet_length("text") >= LENGTH)
     repeats = materialize(_repeats(docs), "repeats")
     data = text.cast("binary")
@@ -243,16 +245,11 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = df.withColumn("_key", F.struct(*keys)).join(
         repeats.select(F.struct("id", "text_hash").alias("_key"), "spans"), "_key", "left"
     )
-    return (
-        found.withColumn("_done", ended)
-        .withColumns(
-            {
-                "kept_bytes": F.col("_done.kept"),
-                "removed_bytes": (F.octet_length(data) - F.octet_length("_done.kept")).cast("long"),
-                "removed_runs": F.col("_done.runs"),
-            }
-        )
-        .drop("_key", "_done", "spans")
+    return found.withColumn("_done", ended).select(
+        *[F.col("_row")[c].alias(c) for c in names],
+        F.col("_done.kept").alias("kept_bytes"),
+        (F.octet_length(data) - F.octet_length("_done.kept")).cast("long").alias("removed_bytes"),
+        F.col("_done.runs").alias("removed_runs"),
     )
 
 

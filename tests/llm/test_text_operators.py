@@ -95,8 +95,13 @@ def test_repeated_bytes(docs):
             if seen.setdefault(data[i : i + 100], (number, i)) != (number, i):
                 gone[i : i + 100] = True
         expected[row.doc_id] = bytes(np.frombuffer(data, np.uint8)[~gone])
-    found = {r.doc_id: bytes(r.kept_bytes) for r in repeated_bytes.remove_repeated(docs).collect()}
-    assert found == expected
+    # Further columns come back as they are, whatever their names.
+    clashing = docs.withColumns({c: F.lit(c) for c in ("spans", "_key", "_done", "_row", "id", "text_hash", "runs")})
+    rows = repeated_bytes.remove_repeated(clashing).collect()
+    assert {r.doc_id: bytes(r.kept_bytes) for r in rows} == expected
+    assert {(r.spans, r["_key"], r["_done"], r["_row"], r.id, r.text_hash, r.runs) for r in rows} == {
+        ("spans", "_key", "_done", "_row", "id", "text_hash", "runs")
+    }
 
 
 def test_pieces_equal_the_library(docs):
