@@ -184,6 +184,30 @@ def test_contained_items(spark, docs):
     assert decontamination.without_items(docs, table).count() == docs.count() - 3
 
 
+def test_contained_items_equal_a_plain_search(spark):
+    """Items of one word to many, within, at the edges of and across longer documents."""
+    rng = np.random.default_rng(5)
+    texts = [_text(i, int(n)) for i, n in enumerate(rng.integers(1, 120, 60))]
+    items = [" ".join(t.split()[int(a) : int(a + n)]) for t, a, n in zip(texts, rng.integers(0, 30, 60), rng.integers(1, 25, 60))]
+    items = [(i, t) for i, t in enumerate([*items, "rice  FIELD!", "w3", "", "no such words"])]
+
+    def runs(words, n):
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    expected = set()
+    for i, item in items:
+        words = re.findall(r"\w+", item.lower())
+        own = runs(words, min(len(words), 5)) if words else set()
+        for j, text in enumerate(texts):
+            shared = own & runs(text.split(), min(len(words), 5))
+            if own and len(shared) >= 0.8 * len(own):
+                expected.add((j, i))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = found.join(docs.withColumn("text_key", F.md5("text")), "text_key").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 60
+
+
 def test_shards_hold_all_rows_in_nearly_equal_sizes(spark):
     rows = [(i if i % 3 else 3, "x" * (i % 17)) for i in range(3000)] + [(None, None)] * 5
     table = spark.createDataFrame(rows, "id long, text string")
