@@ -52,12 +52,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that of the least id; all without words."""
-    grouped = materialize(near_duplicate_groups(_packed(docs)), "text_groups")
-    row = F.struct(F.col("_rest.doc_id").alias("doc_id"), F.col("_rest"), F.col("text"))
-    groups = grouped.where("text_group is not null").groupBy("text_group").agg(F.min(row).alias("first"))
-    kept = groups.select("first.text", "first._rest")
-    return _unpacked(kept.union(grouped.where("text_group is null").select("text", "_rest")), docs.columns)
+    """One document of each group of near duplicates, that of the least id; all without words.
+
+    Groups are formed and chosen from without the texts, which are moved only once, at the end.
+    """
+    names = [f"`{c}`" for c in docs.columns if c != "text"]
+    row = F.struct(*names, F.md5("text").alias("text")).alias("_row")
+    grouped = near_duplicate_groups(docs.select("text", row), keep_text=False).where("text_group is not null")
+    grouped = materialize(grouped.select("_row", "text_group"), "text_groups")
+    first = F.min(F.struct(F.col("_row.doc_id").alias("doc_id"), "_row")).alias("first")
+    kept = grouped.groupBy("text_group").agg(first).select(F.col("first._row").alias("_row"), F.lit(True).alias("_kept"))
+    copies = grouped.groupBy("_row").agg(F.count("*").alias("_copies")).join(kept, "_row", "left")
+    # Most rows are neither left out nor repeated: only the others are joined to the texts.
+    others = materialize(copies.where("_kept is null or _copies > 1").select("_row", F.col("_kept").isNotNull().alias("_kept")), "other_rows")
+    marked = docs.select(F.struct("*").alias("_doc"), row).join(others, "_row", "left")
+    repeated = marked.where("_kept").select("_doc").distinct()
+    return marked.where("_kept is null").select("_doc").union(repeated).select("_doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
