@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.functions import CHAMBER, READING_COLUMNS, TS
-from chamberflow.session import fresh_dir, stored_table
+from chamberflow.session import among, fresh_dir, materialize, stored_table
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
 CURATED_COLUMNS = [CHAMBER, TS] + READING_COLUMNS[2:] + ["source_file", "ingested_at"]
@@ -53,14 +53,19 @@ class CuratedReadings:
     def table(self) -> DataFrame:
         return stored_table(self.spark, self.data_path, _STORED_SCHEMA).drop("_day")
 
+    def stored_days(self, days: DataFrame) -> DataFrame:
+        """Stored rows of the given days; no others are read."""
+        stored = stored_table(self.spark, self.data_path, _STORED_SCHEMA)
+        return among(stored, days, "_day").join(days, "_day", "left_semi")
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch unless it is already committed; returns whether it ran."""
         if batch_id in self.merged_batches():
             return False
         incoming = batch.select(*CURATED_COLUMNS).withColumn("_day", F.to_date(TS))
         incoming = incoming.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        current = stored_table(self.spark, self.data_path, _STORED_SCHEMA)
-        current = current.join(incoming.select("_day").distinct(), "_day", "left_semi")
+        days = materialize(incoming.select("_day").distinct(), "curated_days")
+        current = self.stored_days(days)
         merged = latest_per_key(current.unionByName(incoming)).withColumn("_day", F.to_date(TS))
         # The merged days are staged first: a table cannot be overwritten while it is read.
         staging = fresh_dir(self.spark, "curated_staging")

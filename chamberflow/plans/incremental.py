@@ -33,7 +33,7 @@ from chamberflow.operators import runs
 from chamberflow.operators.intervals import DEFAULT_PADDING_SECONDS
 from chamberflow.operators.numbering import global_numbers
 from chamberflow.operators.upsert import arrival_batches, ingested_between
-from chamberflow.session import fresh_dir, materialize, stored_table
+from chamberflow.session import among, between_all, fresh_dir, materialize, stored_table
 from chamberflow.sinks.csv import SUMMARY_SCHEMA, WRITTEN_ROW_SCHEMA
 from chamberflow.sources.readings import READINGS_SCHEMA, normalize_readings, readings_table
 
@@ -125,14 +125,14 @@ class ChamberSessionStore:
         return stored_table(self.spark, self.loads_path, "load_id bigint, mark string")
 
     def _stored(self, path: str, schema: T.StructType) -> DataFrame:
-        """A table of the store. Folder names give its chambers, so a join on them prunes the scan."""
+        """A table of the store. Folder names give its chambers, so a filter on them prunes the scan."""
         folder = T.StructField("_chamber", T.LongType())
         found = stored_table(self.spark, path, T.StructType([*schema.fields, folder]))
         return found.withColumn(CHAMBER, F.col("_chamber")).drop("_chamber")
 
     def stored_readings(self, spans: DataFrame) -> DataFrame:
-        """Stored readings of the chambers in ``spans`` (partition-pruned by chamber)."""
-        stored = self._stored(self.readings_path, READINGS_SCHEMA)
+        """Stored readings of the chambers in ``spans``; those of others aren't read."""
+        stored = among(self._stored(self.readings_path, READINGS_SCHEMA), spans, CHAMBER)
         return stored.join(spans, CHAMBER, "left_semi").select(*READING_COLUMNS)
 
     # Per-chamber results
@@ -163,11 +163,13 @@ class ChamberSessionStore:
         per-chamber extent).
         """
         w = self.search_seconds
-        near = stored.join(spans.select(CHAMBER, "_a", "_b"), CHAMBER, "inner").where(
-            (F.col(TS) >= shift_seconds("_a", -w)) & (F.col(TS) <= shift_seconds("_b", w))
-        ).select(*READING_COLUMNS)
+        around = spans.select(
+            CHAMBER, "_a", "_b", shift_seconds("_a", -w).alias("_from"), shift_seconds("_b", w).alias("_to")
+        )
+        near = between_all(stored, TS, around, "_from", "_to").join(around, CHAMBER, "inner")
+        near = near.where(F.col(TS).between(F.col("_from"), F.col("_to"))).select(*READING_COLUMNS)
         first = spans.join(self._idle_edges(near, spans, ""), CHAMBER, "left")
-        first = first.join(self._extent(), CHAMBER, "left")
+        first = first.join(among(self._extent(), spans, CHAMBER), CHAMBER, "left")
         need = first.where(
             (F.col("_L").isNull() & (F.col("_first_ts") < shift_seconds("_a", -w)))
             | (F.col("_U").isNull() & (F.col("_last_ts") > shift_seconds("_b", w)))
@@ -186,7 +188,7 @@ class ChamberSessionStore:
         return self._stored(self.extent_path, _EXTENT)
 
     def _update_extent(self, spans: DataFrame) -> None:
-        old = self._extent().join(spans.select(CHAMBER), CHAMBER, "left_semi")
+        old = among(self._extent(), spans, CHAMBER).join(spans.select(CHAMBER), CHAMBER, "left_semi")
         merged = (
             spans.select(CHAMBER, F.col("_a").alias("_first_ts"), F.col("_b").alias("_last_ts"))
             .unionByName(old)
@@ -205,12 +207,12 @@ class ChamberSessionStore:
     def refresh(self, spans: DataFrame) -> None:
         stored = self.stored_readings(spans)
         bounds = self._bounds(stored, spans)
-        region = stored.join(bounds, CHAMBER, "inner").where(
+        region = between_all(stored, TS, bounds, "_L", "_U").join(bounds, CHAMBER, "inner").where(
             self._in_region(F.col(TS), F.col(TS))
         ).select(*READING_COLUMNS)
         fresh_runs = runs.detect_runs(region).drop("run_key")
         kept_runs = (
-            self.runs()
+            among(self.runs(), bounds, CHAMBER)
             .join(bounds, CHAMBER, "inner")
             .where(~self._in_region(F.col("run_start"), F.col("run_end")))
             .select(*fresh_runs.columns)
@@ -239,11 +241,11 @@ class ChamberSessionStore:
         # Chamber-local numbers only tie each cut to its period; global numbers come later.
         local = global_numbers(affected, CHAMBER, "start_time", ["end_time"], "session_number")
         local = materialize(local.withColumn("session_key", F.lit("")), "store_affected")
-        window = local.groupBy(CHAMBER).agg(
-            F.min(cut_lo).alias("_w0"), F.max(cut_hi).alias("_w1")
-        )
+        window = local.groupBy(CHAMBER).agg(F.min(cut_lo).alias("_w0"), F.max(cut_hi).alias("_w1"))
+        window = materialize(window, "store_window")
         near = (
-            stored.join(window, CHAMBER, "inner")
+            between_all(stored, TS, window, "_w0", "_w1")
+            .join(window, CHAMBER, "inner")
             .where((F.col(TS) >= F.col("_w0")) & (F.col(TS) <= F.col("_w1")))
             .select(*READING_COLUMNS)
         )
@@ -255,7 +257,7 @@ class ChamberSessionStore:
         ).drop("session_key", "session_number").withColumnRenamed("chamber_id", CHAMBER)
 
         keys = [CHAMBER, "active_start", "active_end"]
-        old_in = self._stored(self.summary_path, _SUMMARY).join(bounds, CHAMBER, "inner")
+        old_in = among(self._stored(self.summary_path, _SUMMARY), bounds, CHAMBER).join(bounds, CHAMBER, "inner")
         # Written out first: the stored summary is replaced below.
         removed = materialize(
             old_in.where(
@@ -274,8 +276,10 @@ class ChamberSessionStore:
             .unionByName(new_rows.select(CHAMBER, "_sday"))
             .distinct()
         )
+        days = materialize(days, "store_days")
+        stored_rows = among(self._stored(self.rows_path, _SESSION_ROWS), bounds, CHAMBER)
         kept_rows = (
-            self._stored(self.rows_path, _SESSION_ROWS)
+            among(stored_rows, days, "_sday")
             .join(days, [CHAMBER, "_sday"], "left_semi")
             .join(removed, keys, "left_anti")
             .select(*new_rows.columns)

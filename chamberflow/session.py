@@ -13,9 +13,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Values of a partition column that are listed in a filter, at most.
+MOST_LISTED_VALUES = 1_000
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -96,6 +99,34 @@ def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(declared.schema).parquet(path).select(*declared.columns)
 
 
+def among(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows of a stored table whose ``column`` may occur in ``wanted``, by constants that prune its scan.
+
+    A join alone reads every partition of the table. A few values are listed; of many, only the range is
+    given, so rows of other values may remain and the join is still needed.
+    """
+    values = [r[0] for r in wanted.select(column).distinct().limit(MOST_LISTED_VALUES + 1).collect()]
+    if len(values) <= MOST_LISTED_VALUES:
+        return df.where(F.col(column).isin([v for v in values if v is not None]))
+    least, most = wanted.agg(F.min(column), F.max(column)).first()
+    return df.where(F.col(column).between(F.lit(least), F.lit(most)))
+
+
+def between_all(df: DataFrame, column: str, ranges: DataFrame, lo_col: str, hi_col: str) -> DataFrame:
+    """Rows of a stored table from the least ``lo_col`` to the greatest ``hi_col`` of ``ranges``.
+
+    The bounds are constants, so that files and row groups outside are skipped. A NULL bound is open.
+    """
+    open_lo, open_hi, least, most = ranges.agg(
+        F.count_if(F.col(lo_col).isNull()), F.count_if(F.col(hi_col).isNull()), F.min(lo_col), F.max(hi_col)
+    ).first()
+    if least is not None and not open_lo:
+        df = df.where(F.col(column) >= F.lit(str(least)).cast("timestamp_ntz"))
+    if most is not None and not open_hi:
+        df = df.where(F.col(column) <= F.lit(str(most)).cast("timestamp_ntz"))
+    return df
+
+
 def materialize(df, name: str = "intermediate"):
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 

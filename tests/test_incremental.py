@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chamberflow.operators import extract as ex
+from chamberflow.operators.upsert import CuratedReadings
 from chamberflow.plans.incremental import ChamberSessionStore
-from chamberflow.session import fresh_dir
+from chamberflow.session import between_all, fresh_dir
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 from tests.compare import assert_same_rows, spark_frame
-from tests.fixtures import golden_rows
+from tests.fixtures import at, golden_rows, reading
 
 
 def _raw(spark, rows):
@@ -65,3 +66,26 @@ def test_odd_tables_in_weekly_loads(spark, odd, search_seconds):
         )
     )
     assert_same_rows(spark_frame(store.summary()), spark_frame(expected))
+
+
+def _scan(df):
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else filters are cut off
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return next(line for line in lines if "FileScan parquet" in line)
+
+
+def test_loads_read_only_what_they_touch(spark):
+    store = ChamberSessionStore(spark, fresh_dir(spark, "t_store_scan"))
+    store.add_load(_raw(spark, golden_rows()), 0)
+    spans = spark.createDataFrame([(1, at(0), at(5)), (3, at(2), at(9))], "ChamberID long, _a timestamp_ntz, _b timestamp_ntz")
+    scan = _scan(between_all(store.stored_readings(spans), "TIMESTAMP", spans, "_a", "_b"))
+    assert "PartitionFilters: [_chamber" in scan and "_chamber#" in scan and " IN (" in scan
+    pushed = scan.split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(TIMESTAMP," in pushed and "LessThanOrEqual(TIMESTAMP," in pushed
+    assert {r.ChamberID for r in store.stored_readings(spans).collect()} == {1, 3}
+
+    table = CuratedReadings(spark, fresh_dir(spark, "t_curated_scan"))
+    table.merge(_raw(spark, [reading(1, day * 86_400, 0.0) for day in range(5)]), "first")
+    days = spark.createDataFrame([(at(86_400).date(),), (at(3 * 86_400).date(),)], "_day date")
+    assert "PartitionFilters: [_day" in _scan(table.stored_days(days))
+    assert {r.TIMESTAMP for r in table.stored_days(days).collect()} == {at(86_400), at(3 * 86_400)}
