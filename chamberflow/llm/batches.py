@@ -19,10 +19,10 @@ _TEXT = "__text_to_read"
 TextFunction = Callable[[list[str]], list[pa.Array]]
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Row ranges of a batch with about :data:`SLICE_BYTES` of text each."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Row ranges of a batch with about ``size`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(part)) + 1
     for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         if end > start:
@@ -35,6 +35,7 @@ def with_text_columns(
     outputs: T.StructType,
     prepare: Callable[[], TextFunction],
     keep_text: bool = True,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``outputs``, computed from whole texts in Python workers.
 
@@ -53,7 +54,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            for rows in text_slices(batch, read):
+            for rows in text_slices(batch, read, slice_bytes):
                 texts = [t or "" for t in rows.column(read).to_pylist()]
                 arrays = function(texts)
                 yield pa.RecordBatch.from_arrays(

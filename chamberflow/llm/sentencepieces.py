@@ -32,6 +32,8 @@ from chamberflow.llm.batches import list_array, with_text_columns
 from chamberflow.session import table_path
 
 SPACE = "▁"
+#: Bytes of text encoded at once: many numbers are kept for each byte meanwhile.
+SLICE_BYTES = 2_000_000
 _SPACE_BYTES = SPACE.encode()
 
 ENCODED = T.StructType(
@@ -209,12 +211,14 @@ class PieceEncoder:
         return [*(list_array(x, number) for x in (ids, starts, ends)), pa.array(decoded, pa.string())]
 
 
-def encode_texts(df: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
-    """``df`` with the piece ids of each whole text, their byte spans, and the decoded text.
+def encode_texts(df: DataFrame, model_file: str, text_col: str = "text", keep_text: bool = True) -> DataFrame:
+    """``df``, without the text if asked, with the piece ids of each whole text, their byte spans, and the decoded text.
 
     ``model_file`` is a path that every executor can open.
     """
-    return with_text_columns(df, text_col, ENCODED, lambda: PieceEncoder(model_file).columns)
+    return with_text_columns(
+        df, text_col, ENCODED, lambda: PieceEncoder(model_file).columns, keep_text, SLICE_BYTES
+    )
 
 
 def default_model_file() -> str:
@@ -226,7 +230,7 @@ def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of ids and digests of the ids and the decoded text of every document."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     ids = F.concat_ws(" ", F.col("piece_ids").cast("array<string>"))
-    return encode_texts(docs, default_model_file()).select(
+    return encode_texts(docs, default_model_file(), keep_text=False).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
