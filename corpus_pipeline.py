@@ -82,7 +82,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the bytes of its text that each token stands for."""
-    return encode_texts(docs.select("doc_id", "text"), default_model_file()).drop("text", "decoded")
+    return encode_texts(docs.select("doc_id", "text"), default_model_file(), keep_text=False).drop("decoded")
 
 
 STAGES = [
