@@ -4,7 +4,8 @@ Vectors are put into lists around centres learnt on a sample; one near a boundar
 into several lists. The centres form a graph that every task holds in memory: a search along
 its edges finds the lists of a vector. A query reads its nearest lists and all others whose
 distance is within a ratio of the nearest one's, so it reads more of them as their number
-grows. Lists and the queries that read them are cut into blocks, so no task gets more than one
+grows. The nearest lists come first: of the others, a query then takes only vectors that reach
+the worst of its best scores so far. Lists and the queries that read them are cut into blocks, so no task gets more than one
 block of each.
 
 Vectors are extended by one component so that they are equally long; then the nearest by
@@ -40,6 +41,8 @@ COPIES, COPY_RATIO = 4, 1.15
 READ_RATIO = 1.2
 #: Nearest lists that it reads in any case: one that lies on a centre has few others within the ratio.
 LEAST_LISTS = 48
+#: Nearest lists that are read first, to know the score that vectors of other lists must reach.
+FIRST_LISTS = 12
 #: Rows of a list, and queries, that are compared in one task at once.
 BLOCK = 2_000
 
@@ -107,8 +110,8 @@ class CentreGraph:
             at, new = at[unknown], new[unknown]
             distance[at, new] = ((points[at] - self.centres[new]) ** 2).sum(1)
 
-    def within(self, points: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a centre: the ``least`` nearest, and all found within a ratio of the nearest distance."""
+    def within(self, points: np.ndarray, ratio: float, least: int) -> list[np.ndarray]:
+        """Centres for each point: the ``least`` nearest in order, then all found within a ratio of the nearest distance."""
         nearest, _ = self.search(points, least)
         found = []
         for point, first in zip(points, nearest, strict=True):
@@ -123,8 +126,9 @@ class CentreGraph:
                 linked = np.zeros(len(self.centres), bool)
                 linked[self.links[new]] = True
                 new = np.flatnonzero(linked & ~known)
-            found.append(np.flatnonzero(inside))
-        return np.repeat(np.arange(len(points)), [len(f) for f in found]), np.concatenate(found)
+            inside[first] = False
+            found.append(np.concatenate([first, np.flatnonzero(inside)]))
+        return found
 
 
 def _usable(vector: Column) -> Column:
@@ -142,7 +146,7 @@ def _lowest_ids(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def _listed(vectors: DataFrame, graph: CentreGraph, longest: float, query: bool) -> DataFrame:
-    """A row for each list that a vector is put into or, as a query, reads."""
+    """Each vector with the ``lists`` that it is put into or, as a query, reads, nearest first."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,23 +160,36 @@ def _listed(vectors: DataFrame, graph: CentreGraph, longest: float, query: bool)
                     last = np.sqrt(np.maximum(longest**2 - norms**2, 0))
                 points = np.column_stack([points, last])
                 if query:
-                    at, lists = graph.within(points, READ_RATIO, LEAST_LISTS)
+                    lists = graph.within(points, READ_RATIO, LEAST_LISTS)
                 else:
                     near, far = graph.search(points, COPIES)
-                    at, place = np.nonzero(far <= far[:, :1] * COPY_RATIO + 1e-9)
-                    lists = near[at, place]
-                # Few rows at once: a query may read thousands of lists.
-                for first in range(0, len(at), 20_000):
-                    some = slice(first, first + 20_000)
-                    yield pd.DataFrame(
-                        {
-                            "list": lists[some],
-                            "id": rows["id"].to_numpy()[at[some]],
-                            "vector": rows["vector"].to_numpy()[at[some]],
-                        }
-                    )
-
-    return vectors.mapInPandas(run, "list int, id long, vector array<double>")
+                    lists = [n[f <= f[0] * COPY_RATIO + 1e-9] for n, f in zip(near, far, strict=True)]
+                yield pd.DataFrame({"lists": lists, "id": rows["id"].to_numpy(), "vector": rows["vector"].to_numpy()})
+
+    return vectors.mapInPandas(run, "lists array<int>, id long, vector array<double>")
+
+
+def best_of_block(queries: np.ndarray, own: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int):
+    """Positions of queries and vectors, and scores, of each query's best that score at least ``least``.
+
+    A matrix product finds the few that may be among them; their scores are then summed in
+    order, so that equal vectors tie.
+    """
+    rough = queries @ vectors.T
+    rough[own[:, None] == ids] = -np.inf
+    if rough.shape[1] > count:
+        least = np.maximum(least, np.partition(rough, -count, axis=1)[:, -count])
+    # More than the two ways of summing can differ.
+    longest = np.sqrt((vectors**2).sum(1).max() * (queries**2).sum(1))
+    margin = 4 * vectors.shape[1] * np.finfo(float).eps * longest
+    at, place = np.nonzero((rough >= (least - margin)[:, None]) & (rough > -np.inf))
+    scores = np.zeros(len(at))
+    for x, y in zip(queries.T, vectors.T, strict=True):
+        scores += x[at] * y[place]
+    order = np.lexsort((ids[place], -scores, at))
+    at, place, scores = at[order], place[order], scores[order]
+    good = np.arange(len(at)) - np.searchsorted(at, at) < count
+    return at[good], place[good], scores[good]
 
 
 def _blocks(rows: DataFrame) -> Column:
@@ -206,12 +223,13 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int) -> Da
     sample = vectors.where(place < TRAINING_VECTORS / total).select("vector").toPandas()
     points = np.stack(sample["vector"]) if len(sample) else np.zeros((1, lengths["n"]))
     last = np.sqrt(np.maximum(longest**2 - (points**2).sum(1), 0))
-    lists = int(np.clip(total // LIST_SIZE, 1, min(MOST_LISTS, max(len(points) // 4, 1))))
-    graph = CentreGraph.of(balanced_centres(np.column_stack([points, last]), lists))
+    list_count = int(np.clip(total // LIST_SIZE, 1, min(MOST_LISTS, max(len(points) // 4, 1))))
+    graph = CentreGraph.of(balanced_centres(np.column_stack([points, last]), list_count))
 
     posted = materialize(_listed(vectors, graph, longest, False), "posting_lists")
+    posted = posted.select(F.explode("lists").alias("list"), "id", "vector")
     asked = materialize(_listed(queries, graph, longest, True), "list_queries")
-    blocks, parts = _blocks(posted), _blocks(asked)
+    blocks = _blocks(posted)
 
     def dealt(rows: DataFrame, own: Column, others: Column, names: tuple[str, str]) -> DataFrame:
         of = F.pmod(F.xxhash64("id"), own.cast("long")).cast("int").alias(names[0])
@@ -221,30 +239,40 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int) -> Da
         found = []
         if len(left) and len(right):
             ids, own = right["id"].to_numpy(), left["id"].to_numpy()
-            stored, wanted = np.stack(right["vector"]), np.stack(left["vector"])
-            for start in range(0, len(left), 200):
-                part, part_ids = wanted[start : start + 200], own[start : start + 200]
-                scores = np.zeros((len(part), len(ids)))
-                for x, y in zip(part.T, stored.T, strict=True):  # in order, so that equal vectors tie
-                    scores += x[:, None] * y
-                scores[part_ids[:, None] == ids] = -np.inf
-                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :count]
-                best = np.take_along_axis(scores, order, 1)
-                at, place = np.nonzero(np.isfinite(best))
-                found.append(pd.DataFrame({"query_id": part_ids[at], "vec_id": ids[order[at, place]], "score": best[at, place]}))
+            stored, wanted, least = np.stack(right["vector"]), np.stack(left["vector"]), left["least"].to_numpy()
+            for start in range(0, len(left), 500):
+                some = slice(start, start + 500)
+                at, place, scores = best_of_block(wanted[some], own[some], least[some], stored, ids, count)
+                found.append(pd.DataFrame({"query_id": own[some][at], "vec_id": ids[place], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["list", "part", "block"]
-    near = (
-        dealt(asked, parts, blocks, ("part", "block"))
-        .groupBy(*keys)
-        .cogroup(dealt(posted, blocks, parts, ("block", "part")).groupBy(*keys))
-        .applyInPandas(compare, result)
+    def read(reading: DataFrame) -> DataFrame:
+        """The best of each list for the queries that read it."""
+        keys, parts = ["list", "part", "block"], _blocks(reading)
+        wanted = posted.join(F.broadcast(reading.select("list").distinct()), "list", "left_semi")  # one row a list
+        return (
+            dealt(reading, parts, blocks, ("part", "block"))
+            .groupBy(*keys)
+            .cogroup(dealt(wanted, blocks, parts, ("block", "part")).groupBy(*keys))
+            .applyInPandas(compare, result)
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count)
+
+    def lists(first: int, length: int) -> Column:
+        return F.explode(F.slice("lists", first, length)).alias("list")
+
+    lowest = F.lit(float("-inf"))
+    first = materialize(ranked(read(asked.select(lists(1, FIRST_LISTS), "id", "vector", lowest.alias("least")))), "first_lists")
+    reached = first.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("reached"))
+    others = asked.join(reached, "id", "left").select(
+        lists(FIRST_LISTS + 1, MOST_LISTS), "id", "vector", F.coalesce("reached", lowest).alias("least")
     )
-    best = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = first.select("query_id", "vec_id", "score").union(read(others))
+    return ranked(found).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
