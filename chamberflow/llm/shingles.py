@@ -36,7 +36,7 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
     known = [xxhash.xxh3_64_intdigest(w) for w in runs.dictionary.to_pylist()]
     word = _mixed(np.array(known, np.uint64)[runs.indices.to_numpy()[::2]])
     whole = word.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(word))):
         whole[: len(word) - k] = _mixed(whole[: len(word) - k] * _ODD + word[k:])
     ends = np.cumsum([len(p) + 1 for p in parts])
     first = np.searchsorted(starts, np.concatenate([[0], ends]))
