@@ -14,7 +14,8 @@ which so many are taken as may be missing in the other text, and one more.
 
 Defined results: equal texts are one group, found without comparing them; a text without
 words, null and empty ones too, is linked with nothing, not even its like; rows with equal
-ids count as one document each; an empty table gives an empty one.
+ids count as one document each; an empty table gives an empty one; columns named like a
+result are replaced, all others come back as they are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from chamberflow.llm.batches import list_array, with_text_columns
 from chamberflow.llm.components import connected_components
+from chamberflow.llm.packing import packed, unpacked
 from chamberflow.llm.shingles import shingle_sets
 from chamberflow.session import materialize, table_path
 
@@ -45,8 +47,8 @@ _SKETCHES = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructFie
 _SETS = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
-def _key(text_col: str) -> Column:
-    return F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+def _key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
 
 
 def _sketches(words: int):
@@ -114,7 +116,7 @@ def _candidates(lists: DataFrame) -> DataFrame:
 def _sets_of(pairs: DataFrame, long: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The full set of shingles of each text that is in a pair or in a long list."""
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(long.select("key")).distinct()
-    wanted = texts.withColumn("key", _key("text")).join(keys, "key", "left_semi").dropDuplicates(["key"])
+    wanted = texts.withColumn("key", _key()).join(keys, "key", "left_semi").dropDuplicates(["key"])
     return materialize(with_text_columns(wanted, "text", _SETS, lambda: _full_sets(words), False), "full_sets")
 
 
@@ -162,15 +164,14 @@ def near_duplicate_groups(
 
     Texts are linked if their sets share at least ``percent`` of their union.
     """
-    keyed = df.withColumn("_key", _key(text_col))
-    rows = materialize(
-        with_text_columns(keyed, text_col, _SKETCHES, lambda: _sketches(words), keep_text), "sketches"
-    )
-    different = rows.where("n_shingles > 0").select(F.col("_key").alias("key"), "sketch").dropDuplicates(["key"])
+    docs = packed(df, text_col)
+    keyed = docs.withColumn("key", _key())
+    rows = materialize(with_text_columns(keyed, "text", _SKETCHES, lambda: _sketches(words), keep_text), "sketches")
+    different = rows.where("n_shingles > 0").select("key", "sketch").dropDuplicates(["key"])
     lists = materialize(_lists(different, "sketch", 50), "inverted_lists")
     long = lists.where(F.col("members") > SHORT_LIST)
     pairs = _candidates(lists)
-    sets = _sets_of(pairs, long, df.select(F.col(f"`{text_col}`").alias("text")), words)
+    sets = _sets_of(pairs, long, docs.select("text"), words)
 
     # First the best partner of each text; then the pairs that this leaves in different groups.
     best = pairs.select("a", "b", "overlap").union(pairs.select("b", "a", "overlap")).groupBy("a")
@@ -184,26 +185,24 @@ def near_duplicate_groups(
     links = links.union(_verified(materialize(rest, "other_pairs"), sets, percent))
     left = _left_pairs(long, sets, connected_components(links), percent)
     groups = connected_components(links.union(_verified(left, sets, percent)))
-    return (
-        rows.join(groups, rows["_key"] == groups["node"], "left")
-        .withColumn("text_group", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("_key"))))
-        .drop("_key", "sketch", "node", "component")
-    )
+    group = F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("key")))
+    grouped = rows.join(groups, F.col("key") == F.col("node"), "left").withColumn("text_group", group)
+    return unpacked(grouped, df.columns, text_col, ["n_shingles", "text_group"], keep_text)
 
 
-def first_of_groups(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def first_of_groups(
+    df: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = True
+) -> DataFrame:
     """``df`` with ``n_shingles``, the least id of its group as ``component_id``, and ``kept``.
 
     A row without a group is a component of its own.
     """
-    grouped = near_duplicate_groups(df, **options)
-    least = grouped.where("text_group is not null").groupBy("text_group").agg(F.min(id_col).alias("_least"))
-    return (
-        grouped.join(least, "text_group", "left")
-        .withColumn("component_id", F.coalesce("_least", id_col))
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
-        .drop("text_group", "_least")
-    )
+    own_id = F.col("row")[id_col]
+    grouped = near_duplicate_groups(packed(df, text_col), words, percent, keep_text=keep_text)
+    least = grouped.where("text_group is not null").groupBy("text_group").agg(F.min(own_id).alias("least"))
+    first = grouped.join(least, "text_group", "left").withColumn("component_id", F.coalesce("least", own_id))
+    first = first.withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
+    return unpacked(first, df.columns, text_col, ["n_shingles", "component_id", "kept"], keep_text)
 
 
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

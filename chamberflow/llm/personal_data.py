@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from chamberflow.llm.batches import text_slices, with_text_columns
 from chamberflow.llm.shingles import shingle_sets
-from chamberflow.llm.vectors import packed_row
+from chamberflow.llm.packing import packed
 from chamberflow.session import materialize, table_path
 
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -234,7 +234,7 @@ def find_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     Spans come by kind, then start; those found by their context are of the kind ``context``.
     """
-    texts = df.select(packed_row(df, text_col), F.col(f"`{text_col}`").alias("text"))
+    texts = packed(df, text_col)
     scanned = with_text_columns(texts, "text", SCANNED, lambda: _scan, keep_text=False)
     scanned = materialize(scanned.withColumn("number", F.monotonically_increasing_id()), "personal_data_scan")
     mentions = scanned.select("number", F.inline("mentions"))

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from chamberflow.llm.batches import with_text_columns
+from chamberflow.llm.packing import packed, unpacked
 from chamberflow.session import materialize, table_path
 
 ASSIGNED = re.compile(
@@ -216,7 +217,8 @@ def find_secrets(df: DataFrame, text_col: str = "text", keep_text: bool = True)
     ``secret_spans`` holds the known spans and those of tokens found to be random, by
     start and then kind.
     """
-    scanned = materialize(with_text_columns(df, text_col, SCANNED, lambda: _scan, keep_text), "secret_scan")
+    texts = packed(df, text_col)
+    scanned = materialize(with_text_columns(texts, "text", SCANNED, lambda: _scan, keep_text), "secret_scan")
     least = evidence_needed(scanned)
     needed = F.create_map(*[F.lit(x) for pair in least.items() for x in pair]) if least else None
 
@@ -233,10 +235,9 @@ def find_secrets(df: DataFrame, text_col: str = "text", keep_text: bool = True)
             s["start"], F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), s["end"], s["kind"]
         ),
     )
-    return scanned.withColumn(
-        "secret_spans",
-        F.transform(F.array_sort(by_start), lambda s: F.struct(s["kind"], s["start"], s["end"])),
-    ).drop("tested_tokens")
+    spans = F.transform(F.array_sort(by_start), lambda s: F.struct(s["kind"], s["start"], s["end"]))
+    found = scanned.withColumn("secret_spans", spans)
+    return unpacked(found, df.columns, text_col, ["known_spans", "secret_spans"], keep_text)
 
 
 def spans_text(spans: str) -> Column:
@@ -249,7 +250,7 @@ def spans_text(spans: str) -> Column:
 
 def redact_secrets(df: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``df`` with every found secret replaced by ``mask``; other texts stay as they are."""
-    text = F.col(f"`{text_col}`")
+    text = F.col("text")
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
@@ -267,8 +268,9 @@ def redact_secrets(df: DataFrame, text_col: str = "text", mask: str = "[SECRET]"
         step,
         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, rest)),
     )
-    found = find_secrets(df, text_col)
-    return found.withColumn(text_col, F.when(F.size("secret_spans") > 0, cleaned).otherwise(text)).select(df.columns)
+    found = find_secrets(packed(df, text_col))
+    masked = found.withColumn("text", F.when(F.size("secret_spans") > 0, cleaned).otherwise(text))
+    return unpacked(masked, df.columns, text_col, [])
 
 
 def document_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,13 +39,15 @@ def _boundaries(rows: DataFrame, total: int, ranges: int) -> list[int]:
 
 def shard_by_size(df: DataFrame, shards: int, size: Column, key: Column) -> DataFrame:
     """``df`` with ``shard``, from 0 to ``shards`` - 1, and ``slot``, from 0 in each shard."""
-    df = df.drop("shard", "slot")
-    names = [F.col(f"`{c}`") for c in df.columns]
-    sized = df.withColumns(
-        {"_size": size.cast("long"), "_key": F.shiftright(F.xxhash64(key), 12), "_row": F.xxhash64(*names)}
+    names = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    columns = [F.col(f"`{c}`") for c in names]
+    sized = df.select(
+        F.struct(*columns).alias("_all"),
+        size.cast("long").alias("_size"),
+        F.shiftright(F.xxhash64(key), 12).alias("_key"),
+        F.xxhash64(*columns).alias("_row"),
     )
-    own = [c for c in sized.columns]
-    rows = materialize(sized.groupBy(*[f"`{c}`" for c in own]).agg(F.count("*").alias("_copies")), "shard_rows")
+    rows = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("_copies")), "shard_rows")
     weight = F.col("_size") * F.col("_copies")
     total = rows.agg(F.sum(weight)).first()[0] or 0
     ranges = shards * RANGES_PER_SHARD
@@ -69,7 +71,7 @@ def shard_by_size(df: DataFrame, shards: int, size: Column, key: Column) -> Data
             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_range_slot"),
         )
     )
-    inside = Window.partitionBy("_range", "_part").orderBy("_key", "_row", *names)
+    inside = Window.partitionBy("_range", "_part").orderBy("_key", "_row", "_all")
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
     copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy")
     placed = (
@@ -78,7 +80,7 @@ def shard_by_size(df: DataFrame, shards: int, size: Column, key: Column) -> Data
         .withColumn("_slot", F.col("_range_slot") + F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
         .select("*", copy)
         .select(
-            *names,
+            "_all",
             F.least(
                 F.floor((F.col("_byte") + F.col("_copy") * F.col("_size")) * F.lit(shards) / F.lit(max(total, 1))),
                 F.lit(shards - 1),
@@ -91,7 +93,7 @@ def shard_by_size(df: DataFrame, shards: int, size: Column, key: Column) -> Data
     placed = materialize(placed, "shard_places")
     first = placed.groupBy("shard").agg(F.min("_slot").alias("_first"))
     return placed.join(F.broadcast(first), "shard").select(
-        *names, "shard", (F.col("_slot") - F.col("_first")).alias("slot")
+        *[F.col("_all")[c].alias(c) for c in names], "shard", (F.col("_slot") - F.col("_first")).alias("slot")
     )
 
 

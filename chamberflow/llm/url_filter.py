@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chamberflow.llm.packing import packed, unpacked
 from chamberflow.session import table_path
 
 #: Rules as verdict and url prefix; a host stands for its subdomains too.
@@ -67,7 +68,7 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     The rules become one expression; the list is meant to be short.
     """
     fits = F.lit(None)
-    for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
+    for verdict, rule in sorted(reversed(rules), key=lambda r: len(r[1])):
         host, slash, path = rule.partition("/")
         own = (F.col("host") == host) | F.col("host").endswith(f".{host}")
         outcome = F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule"))
@@ -119,13 +120,12 @@ def judge_urls(
     df: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url"
 ) -> DataFrame:
     """``df`` with host, path, the rule that fits, the verdict, and the model's chance of a block."""
-    parts = with_url_parts(df.drop("label", "features", "rawPrediction", "probability", "prediction"), url_col)
+    parts = with_url_parts(packed(df, url_col), "text")
     scored = model.transform(_ngrams(parts)).withColumn("block_chance", vector_to_array("probability")[1])
     fits = matching_rule(rules)
     judged = F.when((F.col("host") != "") & (F.col("block_chance") >= BLOCK_CHANCE), "block").otherwise("allow")
-    return scored.withColumns(
-        {"rule": fits["rule"], "verdict": F.coalesce(fits["verdict"], judged)}
-    ).drop("ngrams", "features", "rawPrediction", "probability", "prediction")
+    found = scored.withColumns({"rule": fits["rule"], "verdict": F.coalesce(fits["verdict"], judged)})
+    return unpacked(found, df.columns, url_col, ["host", "path", "rule", "verdict", "block_chance"])
 
 
 def page_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

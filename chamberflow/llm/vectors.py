@@ -9,15 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chamberflow.llm.packing import packed_row
 from chamberflow.session import materialize
 
 
-def packed_row(df: DataFrame, without: str):
-    """All columns but one as a struct named ``row``, so that no result can take a column's name."""
-    others = [c for c in df.columns if c != without]
-    return F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(None).cast("string").alias("nothing")]).alias("row")
-
-
 def whole_number_vectors(df: DataFrame, vector_col: str, steps: int) -> tuple[DataFrame, int]:
     """``row`` and ``x``, each component c as floor(steps * c), written once; and the vectors' length.
 

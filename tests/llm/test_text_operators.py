@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chamberflow.llm import decontamination, near_duplicates, repeated_bytes, secrets, sentencepieces, sharding
+from chamberflow.llm import (
+    decontamination,
+    near_duplicates,
+    repeated_bytes,
+    secrets,
+    sentencepieces,
+    sharding,
+    url_filter,
+)
 from chamberflow.llm.shingles import shingle_sets
 
 WORDS = "the of and chamber rice field water gas flux soil plant night river stone tree cloud".split()
@@ -221,3 +229,38 @@ def test_shards_hold_all_rows_in_nearly_equal_sizes(spark):
         sizes.append(sum(len(r.text or "") + 8 for r in own))
     assert max(sizes) - min(sizes) <= 2 * 25
     assert re.search("shard", " ".join(sharding.shard_by_size(table.limit(0), 7, size, F.col("text")).columns))
+
+
+def test_further_columns_come_back_unchanged(spark, docs):
+    """Each operator on a table that has a column for every name used inside it."""
+    names = (
+        "_key _row _all _size _copies _range _part _parts _slot _byte _first row key node component least sketch text_group "
+        "tested_tokens spans label features ngrams rawPrediction probability prediction value id hash number mentions"
+    ).split()
+    rows = docs.drop("sketch").withColumns({c: F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")) for c in names})
+    want = sorted(map(str, rows.collect()))
+    urls = rows.withColumn("text", F.concat(F.lit("https://example.com/"), "text"))
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    items = spark.createDataFrame([(1, "no document holds these words at all")], "item_id long, text string")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    for found in (
+        near_duplicates.first_of_groups(rows),
+        secrets.find_secrets(rows),
+        secrets.redact_secrets(rows),
+        sharding.shard_by_size(rows, 3, size, F.col("_key")),
+        decontamination.without_items(rows, items),
+    ):
+        assert sorted(map(str, found.select(rows.columns).collect())) == want
+    judged = url_filter.judge_urls(urls, model, url_col="text").select(urls.columns)
+    assert sorted(map(str, judged.collect())) == sorted(map(str, urls.collect()))
+
+
+def test_the_first_of_equally_long_rules_holds(spark):
+    rows = spark.createDataFrame([("a.com", "/x/")], "host string, path string")
+    rules = (("block", "a.com/x"), ("allow", "a.com/x"), ("allow", "com/"))
+    assert rows.select(url_filter.matching_rule(rules)["verdict"]).first()[0] == "block"
+
+
+def test_texts_with_fewer_words_than_a_shingle_in_all():
+    assert [len(s) for s in shingle_sets(["", "two words", ""], 5)] == [0, 1, 0]
+    assert [len(s) for s in shingle_sets(["", ""], 5)] == [0, 0]
