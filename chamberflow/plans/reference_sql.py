@@ -616,6 +616,29 @@ FROM weeks
 WINDOW earlier AS (PARTITION BY chamber_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
+CHAMBER_CLOCK_CHECK_SQL = "WITH " + _READINGS + """,
+light AS (
+    SELECT ChamberID AS chamber_id, date_trunc('hour', TIMESTAMP) AS t, avg(PPFD) AS light
+    FROM readings WHERE PPFD IS NOT NULL AND NOT isnan(PPFD) GROUP BY ALL
+),
+expected AS (
+    SELECT c.chamber_id, hour(o.t) AS h, avg(o.light) AS light
+    FROM (SELECT DISTINCT chamber_id FROM light) c JOIN light o ON o.chamber_id <> c.chamber_id GROUP BY ALL
+),
+misfits AS (
+    SELECT l.chamber_id, s, avg((l.light - e.light) ** 2) AS misfit
+    FROM light l CROSS JOIN range(-11, 13) r(s)
+    JOIN expected e ON e.chamber_id = l.chamber_id AND e.h = (hour(l.t) - s + 24) % 24 GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY chamber_id ORDER BY misfit, abs(s), -s) AS place FROM misfits
+)
+SELECT c.chamber_id, c.hours, CAST(b.s AS INT) AS shift_hours, b.misfit, u.misfit AS misfit_unshifted
+FROM (SELECT chamber_id, count(*) AS hours FROM light GROUP BY ALL) c
+LEFT JOIN ranked b ON b.chamber_id = c.chamber_id AND b.place = 1
+LEFT JOIN misfits u ON u.chamber_id = c.chamber_id AND u.s = 0
+"""
+
 _IN_TIME_READINGS = _READINGS.replace(
     "TIMESTAMP IS NOT NULL", "TIMESTAMP IS NOT NULL AND ingested_at <= TIMESTAMP + INTERVAL 86400 SECOND"
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chamberflow.operators import quality as Q
 from chamberflow.operators import runs
+from chamberflow.operators.clocks import clock_shifts
 from chamberflow.operators.drift import baseline_changes, weekly_baselines
 from chamberflow.operators.extract import extract_sessions
 from chamberflow.operators.metadata import deployment_coverage
@@ -68,6 +69,10 @@ def chamber_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baseline_changes(weekly_baselines(readings(spark, tables_dir)))
 
 
+def chamber_clock_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clock_shifts(readings(spark, tables_dir))
+
+
 def late_data_revisions_job(
     spark: SparkSession, tables_dir: str, delay_seconds: float = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
