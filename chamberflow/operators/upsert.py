@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chamberflow.functions import CHAMBER, READING_COLUMNS, TS
-from chamberflow.session import among, fresh_dir, materialize, stored_table
+from chamberflow.session import among, materialize, stored_table
 from chamberflow.sources.readings import RAW_READINGS_SCHEMA
 
 CURATED_COLUMNS = [CHAMBER, TS] + READING_COLUMNS[2:] + ["source_file", "ingested_at"]
@@ -29,13 +29,23 @@ _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 
 def latest_per_key(df: DataFrame) -> DataFrame:
     """One whole row per (chamber, time): the one with the greatest ingested_at."""
+    return _latest(df, CHAMBER, TS).select("_r.*")
+
+
+def _latest(df: DataFrame, *keys: str) -> DataFrame:
     row = F.struct(*[F.col(c) for c in CURATED_COLUMNS])
-    return (
-        df.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
-        .groupBy(CHAMBER, TS)
-        .agg(F.max_by(row, F.col("ingested_at")).alias("_r"))
-        .select("_r.*")
-    )
+    usable = df.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
+    return usable.groupBy(*keys).agg(F.max_by(row, F.col("ingested_at")).alias("_r"))
+
+
+def merged_days(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The latest row per key of both, with its ``_day``, in the order in which days are written.
+
+    Tasks get ranges of day, chamber and time. All rows of a key are in one range, so the
+    rows move only once for the merge and the write, and several tasks share a large day.
+    """
+    ranges = current.unionByName(incoming).repartitionByRange("_day", CHAMBER, TS)
+    return _latest(ranges, "_day", CHAMBER, TS).select("_r.*", "_day")
 
 
 class CuratedReadings:
@@ -66,13 +76,9 @@ class CuratedReadings:
         incoming = incoming.where(F.col(CHAMBER).isNotNull() & F.col(TS).isNotNull())
         days = materialize(incoming.select("_day").distinct(), "curated_days")
         current = self.stored_days(days)
-        merged = latest_per_key(current.unionByName(incoming)).withColumn("_day", F.to_date(TS))
-        # The merged days are staged first: a table cannot be overwritten while it is read.
-        staging = fresh_dir(self.spark, "curated_staging")
-        merged.write.parquet(staging)
+        # Only whole days are replaced, after all tasks have ended, so they can be read until then.
         (
-            self.spark.read.parquet(staging)
-            .repartitionByRange("_day", CHAMBER, TS)
+            merged_days(current, incoming)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_day")

@@ -2,10 +2,11 @@
 
 import datetime
 
+from pyspark.sql import functions as F
 
 from chamberflow.functions import seconds_between
 from chamberflow.operators import extract as ex
-from chamberflow.operators.upsert import latest_per_key, upsert_by_arrival
+from chamberflow.operators.upsert import CURATED_COLUMNS, latest_per_key, merged_days, upsert_by_arrival
 from chamberflow.plans import sessions
 from chamberflow.plans.incremental import incremental_refresh
 from chamberflow.session import fresh_dir, path_exists
@@ -72,3 +73,9 @@ def test_pair_summaries_do_not_depend_on_partitions(spark, sf001):
 def test_paths_with_and_without_a_scheme(spark, tmp_path):
     assert path_exists(spark, str(tmp_path)) and path_exists(spark, f"file:{tmp_path}")
     assert not path_exists(spark, str(tmp_path / "none"))
+
+
+def test_merging_moves_the_readings_once(spark):
+    days = _arrivals(spark).select(*CURATED_COLUMNS, F.to_date("TIMESTAMP").alias("_day"))
+    plan = merged_days(days, days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
