@@ -1,21 +1,21 @@
 """Incremental session outputs: recompute only what new readings can change.
 
-A ``ChamberSessionStore`` keeps the readings loaded so far, partitioned by
-chamber and load id, and results derived from them: runs of non-zero status,
-the session summary and session rows (without global numbers, rows partitioned
-by chamber and session day). Each load writes its readings under its own load
-id (a replayed load overwrites the same partitions). For every chamber that
-received readings in ``[a, b]`` the refresh finds the region ``(L, U)`` around
-them bounded by fully idle times, re-detects runs only there, recomputes only
-the sessions whose cuts meet the region, and rewrites only the chambers and
-session days involved. Global session numbers depend on every chamber, so they
-are assigned when the stored tables are read, from the per-chamber periods; a
-new period therefore renumbers later sessions.
+A ``ChamberSessionStore`` keeps the readings loaded so far and results derived from
+them: runs of non-zero status, the session summary and session rows (without global
+numbers). Each load writes its readings and results under its own load id (a replayed load
+overwrites the same partitions) and leaves those of earlier loads as they are. For every
+chamber that received readings in ``[a, b]`` the refresh finds the region ``(L, U)`` around
+them bounded by fully idle times, re-detects runs only there and recomputes only the sessions
+whose cuts meet it. The region is stored with the load: when results are read, it hides
+those of earlier loads that meet it. So a load writes what it changed and no more, into few
+files however many chambers there are. Results of a load count once it is recorded as done.
+Global session numbers depend on every chamber, so they are assigned when the stored tables
+are read, from the per-chamber periods; a new period therefore renumbers later sessions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,11 +37,14 @@ from chamberflow.session import among, between_all, fresh_dir, materialize, stor
 from chamberflow.sinks.csv import SUMMARY_SCHEMA, WRITTEN_ROW_SCHEMA
 from chamberflow.sources.readings import READINGS_SCHEMA, normalize_readings, readings_table
 
-# How far around new readings the first search for idle bounds looks.
+# How far beyond the readings next to new ones the first search for idle bounds looks.
 DEFAULT_SEARCH_SECONDS = 86400.0
+# Folders that the readings of a load are spread over by chamber.
+CHAMBER_FOLDERS = 32
 
 # Columns of the stored tables; a load may leave any of them without rows.
 _CHAMBER_FIELD = T.StructField(CHAMBER, T.LongType())
+_LOAD_FIELD = T.StructField("load_id", T.LongType())
 _RUNS = T.StructType(
     [
         _CHAMBER_FIELD,
@@ -55,18 +58,16 @@ _RUNS = T.StructType(
 _SUMMARY = T.StructType(
     [_CHAMBER_FIELD] + [f for f in SUMMARY_SCHEMA if f.name not in ("session_key", "chamber_id", "session_number")]
 )
-_SESSION_ROWS = T.StructType(
-    [f for f in WRITTEN_ROW_SCHEMA if f.name != "session_number"] + [T.StructField("_sday", T.DateType())]
-)
-_EXTENT = T.StructType(
-    [
-        _CHAMBER_FIELD,
-        T.StructField("_first_ts", T.TimestampNTZType()),
-        T.StructField("_last_ts", T.TimestampNTZType()),
-    ]
+_SESSION_ROWS = T.StructType([f for f in WRITTEN_ROW_SCHEMA if f.name != "session_number"])
+_REGIONS = T.StructType(
+    [_CHAMBER_FIELD, T.StructField("_L", T.TimestampNTZType()), T.StructField("_U", T.TimestampNTZType())]
 )
 
 
+def _folder() -> Column:
+    return F.pmod(F.col(CHAMBER), F.lit(CHAMBER_FOLDERS)).cast("long").alias("_chamber")
+
+
 class ChamberSessionStore:
     """Stored readings and per-chamber results; ``sessions=False`` keeps runs only."""
 
@@ -86,19 +87,19 @@ class ChamberSessionStore:
         self.rows_path = f"{self.path}/session_rows"
         self.runs_path = f"{self.path}/runs"
         self.loads_path = f"{self.path}/_loads"
-        self.extent_path = f"{self.path}/_extent"
+        self.regions_path = f"{self.path}/_regions"
 
     # Loading
 
     def add_load(self, raw: DataFrame, load_id: int, mark: str | None = None) -> int:
         """Store a load's usable readings and refresh what they can change.
 
-        Returns the number of chambers that received readings.
+        Loads must come with ascending ids. Returns the number of chambers that received readings.
         """
         usable = normalize_readings(raw)
         (
             usable.withColumn("load_id", F.lit(load_id).cast("long"))
-            .withColumn("_chamber", F.col(CHAMBER))
+            .withColumn("_chamber", _folder())
             .repartitionByRange("_chamber", TS)
             .sortWithinPartitions("_chamber", TS)
             .write.mode("overwrite")
@@ -111,8 +112,7 @@ class ChamberSessionStore:
         )
         touched = spans.count()
         if touched:
-            self.refresh(spans)
-            self._update_extent(spans)
+            self.refresh(spans, load_id)
         self._record(load_id, mark)
         return touched
 
@@ -124,22 +124,47 @@ class ChamberSessionStore:
     def loads(self) -> DataFrame:
         return stored_table(self.spark, self.loads_path, "load_id bigint, mark string")
 
-    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
-        """A table of the store. Folder names give its chambers, so a filter on them prunes the scan."""
-        folder = T.StructField("_chamber", T.LongType())
-        found = stored_table(self.spark, path, T.StructType([*schema.fields, folder]))
-        return found.withColumn(CHAMBER, F.col("_chamber")).drop("_chamber")
-
     def stored_readings(self, spans: DataFrame) -> DataFrame:
-        """Stored readings of the chambers in ``spans``; those of others aren't read."""
-        stored = among(self._stored(self.readings_path, READINGS_SCHEMA), spans, CHAMBER)
+        """Stored readings of the chambers in ``spans``; folders without any of them aren't read."""
+        folder = T.StructField("_chamber", T.LongType())
+        stored = stored_table(self.spark, self.readings_path, T.StructType([*READINGS_SCHEMA.fields, folder]))
+        stored = among(stored, spans.select(_folder()), "_chamber")
         return stored.join(spans, CHAMBER, "left_semi").select(*READING_COLUMNS)
 
-    # Per-chamber results
+    # Results of a load
+
+    def _write(self, df: DataFrame, path: str, load_id: int) -> DataFrame:
+        """Write a load's part of a table, and return it as stored."""
+        (
+            df.withColumn("load_id", F.lit(load_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id")
+            .parquet(path)
+        )
+        stored = stored_table(self.spark, path, T.StructType([*df.schema.fields, _LOAD_FIELD]))
+        return stored.where(F.col("load_id") == load_id).drop("load_id")
+
+    def _current(self, path: str, schema: T.StructType, lo: Column, hi: Column, load_id: int | None = None) -> DataFrame:
+        """Stored results with range ``[lo, hi]`` that no later load has replaced.
+
+        During a load, ``load_id`` names it; otherwise only finished loads count.
+        """
+        found = stored_table(self.spark, path, T.StructType([*schema.fields, _LOAD_FIELD]))
+        regions = stored_table(self.spark, self.regions_path, T.StructType([*_REGIONS.fields, _LOAD_FIELD]))
+        if load_id is None:
+            done = self.loads().select("load_id").distinct()
+            found, regions = (df.join(done, "load_id", "left_semi") for df in (found, regions))
+        else:
+            found, regions = (df.where(F.col("load_id") <= load_id) for df in (found, regions))
+        later = regions.select(F.col(CHAMBER).alias("_of"), F.col("load_id").alias("_later"), "_L", "_U")
+        replaced = (F.col(CHAMBER) == F.col("_of")) & (F.col("_later") > F.col("load_id")) & self._in_region(lo, hi)
+        return found.join(later, replaced, "left_anti").select(*schema.names, "load_id")
 
     def _idle_edges(self, readings: DataFrame, spans: DataFrame, suffix: str) -> DataFrame:
         times = (
             readings.join(spans.select(CHAMBER, "_a", "_b"), CHAMBER, "inner")
+            .where((F.col(TS) < F.col("_a")) | (F.col(TS) > F.col("_b")))
             .groupBy(CHAMBER, TS, "_a", "_b")
             .agg(F.max(is_active(STATUS)).alias("_any_active"))
             .where(~F.col("_any_active"))
@@ -157,75 +182,59 @@ class ChamberSessionStore:
         runs ending before ``L`` or starting after ``U`` keep their readings and
         their neighbours. NULL means the region is open on that side.
 
-        The search reads only ``search_seconds`` around ``[a, b]`` first; a
-        chamber's wider history is read only when no idle time lies in that
-        window and the chamber has readings beyond it (known from the stored
-        per-chamber extent).
+        One pass finds the stored times next to ``[a, b]``. The search looks
+        ``search_seconds`` beyond these first; a chamber's wider history is
+        searched only when it has readings on a side but no idle time there.
         """
         w = self.search_seconds
-        around = spans.select(
-            CHAMBER, "_a", "_b", shift_seconds("_a", -w).alias("_from"), shift_seconds("_b", w).alias("_to")
+        around = materialize(
+            stored.join(spans, CHAMBER, "inner")
+            .groupBy(CHAMBER, "_a", "_b")
+            .agg(
+                F.max(F.when(F.col(TS) < F.col("_a"), F.col(TS))).alias("_before"),
+                F.min(F.when(F.col(TS) > F.col("_b"), F.col(TS))).alias("_after"),
+            )
+            .withColumn("_from", shift_seconds(F.coalesce("_before", "_a"), -w))
+            .withColumn("_to", shift_seconds(F.coalesce("_after", "_b"), w)),
+            "load_neighbours",
+        )
+        near = between_all(stored, TS, around, "_from", "_to").join(
+            around.select(CHAMBER, "_from", "_to"), CHAMBER, "inner"
         )
-        near = between_all(stored, TS, around, "_from", "_to").join(around, CHAMBER, "inner")
         near = near.where(F.col(TS).between(F.col("_from"), F.col("_to"))).select(*READING_COLUMNS)
-        first = spans.join(self._idle_edges(near, spans, ""), CHAMBER, "left")
-        first = first.join(among(self._extent(), spans, CHAMBER), CHAMBER, "left")
+        first = materialize(around.join(self._idle_edges(near, around, ""), CHAMBER, "left"), "load_bounds")
         need = first.where(
-            (F.col("_L").isNull() & (F.col("_first_ts") < shift_seconds("_a", -w)))
-            | (F.col("_U").isNull() & (F.col("_last_ts") > shift_seconds("_b", w)))
+            (F.col("_L").isNull() & F.col("_before").isNotNull())
+            | (F.col("_U").isNull() & F.col("_after").isNotNull())
         ).select(CHAMBER, "_a", "_b")
-        wide = self._idle_edges(stored.join(need.select(CHAMBER), CHAMBER, "left_semi"), need, "_wide")
-        bounds = first.join(wide, CHAMBER, "left").select(
-            CHAMBER,
-            "_a",
-            "_b",
-            F.coalesce("_L", "_L_wide").alias("_L"),
-            F.coalesce("_U", "_U_wide").alias("_U"),
+        if need.isEmpty():
+            return first.select(*_REGIONS.names)
+        wide = self._idle_edges(stored, need, "_wide")
+        return first.join(wide, CHAMBER, "left").select(
+            CHAMBER, F.coalesce("_L", "_L_wide").alias("_L"), F.coalesce("_U", "_U_wide").alias("_U")
         )
-        return materialize(bounds, "load_bounds")
-
-    def _extent(self) -> DataFrame:
-        return self._stored(self.extent_path, _EXTENT)
-
-    def _update_extent(self, spans: DataFrame) -> None:
-        old = among(self._extent(), spans, CHAMBER).join(spans.select(CHAMBER), CHAMBER, "left_semi")
-        merged = (
-            spans.select(CHAMBER, F.col("_a").alias("_first_ts"), F.col("_b").alias("_last_ts"))
-            .unionByName(old)
-            .groupBy(CHAMBER)
-            .agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
-        )
-        self._replace(materialize(merged, "store_extent"), self.extent_path, "_first_ts")
 
     @staticmethod
-    def _in_region(lo, hi) -> F.Column:
+    def _in_region(lo: Column, hi: Column) -> Column:
         """Rows whose closed range ``[lo, hi]`` meets the open region ``(L, U)``."""
         return (F.col("_L").isNull() | (hi > F.col("_L"))) & (
             F.col("_U").isNull() | (lo < F.col("_U"))
         )
 
-    def refresh(self, spans: DataFrame) -> None:
+    def refresh(self, spans: DataFrame, load_id: int) -> None:
         stored = self.stored_readings(spans)
-        bounds = self._bounds(stored, spans)
+        bounds = self._write(self._bounds(stored, spans), self.regions_path, load_id)
         region = between_all(stored, TS, bounds, "_L", "_U").join(bounds, CHAMBER, "inner").where(
             self._in_region(F.col(TS), F.col(TS))
         ).select(*READING_COLUMNS)
-        fresh_runs = runs.detect_runs(region).drop("run_key")
-        kept_runs = (
-            among(self.runs(), bounds, CHAMBER)
-            .join(bounds, CHAMBER, "inner")
-            .where(~self._in_region(F.col("run_start"), F.col("run_end")))
-            .select(*fresh_runs.columns)
-        )
-        all_runs = materialize(kept_runs.unionByName(fresh_runs), "store_runs")
-        self._replace(all_runs, self.runs_path, "run_start")
-        if not self.sessions:
-            return
-        self._refresh_sessions(stored, bounds, all_runs)
+        self._write(runs.detect_runs(region).select(*_RUNS.names), self.runs_path, load_id)
+        if self.sessions:
+            self._refresh_sessions(stored, bounds, load_id)
 
-    def _refresh_sessions(self, stored: DataFrame, bounds: DataFrame, all_runs: DataFrame) -> None:
+    def _refresh_sessions(self, stored: DataFrame, bounds: DataFrame, load_id: int) -> None:
         pad = DEFAULT_PADDING_SECONDS
-        periods = all_runs.where(F.col("run_end") > F.col("run_start")).select(
+        found = self._current(self.runs_path, _RUNS, F.col("run_start"), F.col("run_end"), load_id)
+        periods = found.where(F.col("run_end") > F.col("run_start")).select(
             CHAMBER,
             F.col("run_start").alias("start_time"),
             F.col("run_end").alias("end_time"),
@@ -233,85 +242,36 @@ class ChamberSessionStore:
         )
         cut_lo = shift_seconds("start_time", -pad)
         cut_hi = shift_seconds("end_time", pad)
+        # Chamber and times tell the periods apart; numbers are given when the tables are read.
         affected = (
             periods.join(bounds, CHAMBER, "inner")
             .where(self._in_region(cut_lo, cut_hi))
-            .select(*periods.columns)
+            .select(*periods.columns, F.lit(0).cast("long").alias("session_number"))
         )
-        # Chamber-local numbers only tie each cut to its period; global numbers come later.
-        local = global_numbers(affected, CHAMBER, "start_time", ["end_time"], "session_number")
-        local = materialize(local.withColumn("session_key", F.lit("")), "store_affected")
-        window = local.groupBy(CHAMBER).agg(F.min(cut_lo).alias("_w0"), F.max(cut_hi).alias("_w1"))
-        window = materialize(window, "store_window")
+        affected = materialize(affected, "load_periods")
+        window = affected.groupBy(CHAMBER).agg(F.min(cut_lo).alias("_w0"), F.max(cut_hi).alias("_w1"))
         near = (
             between_all(stored, TS, window, "_w0", "_w1")
             .join(window, CHAMBER, "inner")
             .where((F.col(TS) >= F.col("_w0")) & (F.col(TS) <= F.col("_w1")))
             .select(*READING_COLUMNS)
         )
-        rows = materialize(
-            ex.session_rows(near, local).drop("session_key", "session_number"), "store_new_rows"
-        )
-        new_summary = ex.session_summary(
+        rows = self._write(ex.session_rows(near, affected).select(*_SESSION_ROWS.names), self.rows_path, load_id)
+        summary = ex.session_summary(
             rows.withColumn("session_number", F.lit(0)).withColumn("session_key", F.lit(""))
-        ).drop("session_key", "session_number").withColumnRenamed("chamber_id", CHAMBER)
-
-        keys = [CHAMBER, "active_start", "active_end"]
-        old_in = among(self._stored(self.summary_path, _SUMMARY), bounds, CHAMBER).join(bounds, CHAMBER, "inner")
-        # Written out first: the stored summary is replaced below.
-        removed = materialize(
-            old_in.where(
-                self._in_region(shift_seconds("active_start", -pad), shift_seconds("active_end", pad))
-            ).select(*keys),
-            "store_removed",
-        )
-        kept = old_in.join(removed, keys, "left_anti").select(*new_summary.columns)
-        summary = materialize(kept.unionByName(new_summary), "store_summary")
-        self._replace(summary, self.summary_path, "active_start")
-
-        day = F.to_date("active_start")
-        new_rows = rows.withColumn("_sday", day)
-        days = (
-            removed.select(CHAMBER, day.alias("_sday"))
-            .unionByName(new_rows.select(CHAMBER, "_sday"))
-            .distinct()
-        )
-        days = materialize(days, "store_days")
-        stored_rows = among(self._stored(self.rows_path, _SESSION_ROWS), bounds, CHAMBER)
-        kept_rows = (
-            among(stored_rows, days, "_sday")
-            .join(days, [CHAMBER, "_sday"], "left_semi")
-            .join(removed, keys, "left_anti")
-            .select(*new_rows.columns)
-        )
-        out_rows = materialize(kept_rows.unionByName(new_rows), "store_rows")
-        (
-            out_rows.withColumn("_chamber", F.col(CHAMBER))
-            .repartitionByRange("_chamber", "_sday", TS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_chamber", "_sday")
-            .parquet(self.rows_path)
-        )
-
-    def _replace(self, df: DataFrame, path: str, time_col: str) -> None:
-        """Replace the chambers of ``df``; several tasks write a large one."""
-        (
-            df.withColumn("_chamber", F.col(CHAMBER))
-            .repartitionByRange("_chamber", time_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_chamber")
-            .parquet(path)
-        )
+        ).withColumnRenamed("chamber_id", CHAMBER)
+        self._write(summary.select(*_SUMMARY.names), self.summary_path, load_id)
 
     # Reading with global numbers
 
+    def _numbered_summary(self) -> DataFrame:
+        pad = DEFAULT_PADDING_SECONDS
+        cut = shift_seconds("active_start", -pad), shift_seconds("active_end", pad)
+        stored = self._current(self.summary_path, _SUMMARY, *cut)
+        return stored.join(self._numbers(), [CHAMBER, "active_start", "active_end"], "inner")
+
     def summary(self) -> DataFrame:
-        stored = self._stored(self.summary_path, _SUMMARY)
-        numbers = self._numbers()
-        j = stored.join(numbers, [CHAMBER, "active_start", "active_end"], "inner")
-        return j.select(
+        return self._numbered_summary().select(
             session_key(CHAMBER, "session_number").alias("session_key"),
             F.col(CHAMBER).alias("chamber_id"),
             "session_number",
@@ -328,14 +288,17 @@ class ChamberSessionStore:
         )
 
     def session_rows(self) -> DataFrame:
-        stored = self._stored(self.rows_path, _SESSION_ROWS)
-        j = stored.join(self._numbers(), [CHAMBER, "active_start", "active_end"], "inner")
+        """The rows that each session's last load wrote."""
+        keys = [CHAMBER, "active_start", "active_end", "load_id"]
+        stored = stored_table(self.spark, self.rows_path, T.StructType([*_SESSION_ROWS.fields, _LOAD_FIELD]))
+        j = stored.join(self._numbered_summary().select(*keys, "session_number"), keys, "inner")
         return j.select(
             *ex.SESSION_ROW_COLUMNS[:-1], session_key(CHAMBER, "session_number").alias("session_key")
         )
 
     def runs(self) -> DataFrame:
-        return self._stored(self.runs_path, _RUNS)
+        found = self._current(self.runs_path, _RUNS, F.col("run_start"), F.col("run_end"))
+        return found.select(*_RUNS.names)
 
     def _numbers(self) -> DataFrame:
         periods = (

@@ -68,6 +68,27 @@ def test_odd_tables_in_weekly_loads(spark, odd, search_seconds):
     assert_same_rows(spark_frame(store.summary()), spark_frame(expected))
 
 
+def test_files_of_a_load_do_not_grow_with_chambers(spark, tmp_path):
+    rows = [reading(c, s, float(2 <= s < 5)) for c in range(1, 301) for s in range(8)]
+    store = ChamberSessionStore(spark, str(tmp_path))
+    store.add_load(_raw(spark, rows), 0)
+    assert store.summary().count() == 300
+    assert len(list(tmp_path.rglob("*.parquet"))) < 100
+
+
+def test_unfinished_load_is_not_read(spark, monkeypatch):
+    first, second = [reading(1, s, 1.0) for s in range(5)], [reading(1, s, 1.0) for s in range(5, 9)]
+    store = ChamberSessionStore(spark, fresh_dir(spark, "t_store_stopped"))
+    store.add_load(_raw(spark, first), 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_record", lambda *_: None)
+        store.add_load(_raw(spark, second), 1)
+    assert [r.total_records for r in store.summary().collect()] == [5]
+    store.add_load(_raw(spark, second), 1)
+    assert [r.total_records for r in store.summary().collect()] == [9]
+    assert store.session_rows().count() == 9
+
+
 def _scan(df):
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else filters are cut off
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
