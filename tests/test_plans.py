@@ -3,9 +3,12 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from chamberflow.operators import intervals
+from chamberflow.operators.prefix import prefix_values
 from chamberflow.plans import analysis, fluxes, reports, sessions
+from tests.fixtures import golden_rows, readings_df
 
 JOBS = [
     (mod, name)
@@ -45,3 +48,13 @@ def test_few_cuts_are_broadcast_and_many_shuffled(spark, data_root, monkeypatch)
         assert join in _plan(df) and other not in _plan(df)
         rows[join] = sorted(map(str, df.collect()))
     assert rows["BroadcastHashJoin"] == rows["SortMergeJoin"] != []
+
+
+def test_prefix_sums_pass_over_the_readings_once(spark):
+    readings = readings_df(spark, golden_rows())
+    probes = readings.select("ChamberID", F.col("TIMESTAMP").alias("_probe_ts"), F.lit("lo").alias("_side")).distinct()
+    df = prefix_values(readings, probes)
+    df.collect()
+    plan = _plan(df)
+    assert "unboundedfollowing" not in plan  # such a frame is summed anew for every row
+    assert "ReusedExchange" in plan
