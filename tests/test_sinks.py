@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from chamberflow.operators import extract as ex
 from chamberflow.plans import sessions as S
-from chamberflow.session import fresh_dir
+from chamberflow.session import fresh_dir, materialize
 from chamberflow.sinks import csv as C
 from chamberflow.sinks.tables import read_by_chamber, write_by_chamber
 from tests.compare import assert_same_rows, spark_frame
-from tests.fixtures import golden_rows, readings_df
+from tests.fixtures import golden_rows, reading, readings_df
 
 
 def test_sessions_round_trip_and_order(spark, odd):
@@ -28,6 +28,46 @@ def test_sessions_round_trip_and_order(spark, odd):
         assert pdf["TIMESTAMP"].is_monotonic_increasing
 
 
+def _session_files(path):
+    """Content of each session's files, put together in name order."""
+    groups = {}
+    for name in sorted(glob.glob(os.path.join(path, "session_key=*", "*.csv"))):
+        with open(name, encoding="utf-8") as file:
+            groups.setdefault(os.path.basename(os.path.dirname(name)), []).append(file.read())
+    return groups
+
+
+def test_session_groups_are_the_same_in_any_store(spark, odd, monkeypatch):
+    rows = S.session_rows_job(spark, odd).where("ChamberID < 20")
+    # Copies of a time have no fixed order, so one row of each is compared.
+    rows = materialize(rows.dropDuplicates(["session_key", "TIMESTAMP"]), "t_rows")
+    mounted, other = fresh_dir(spark, "t_mounted"), fresh_dir(spark, "t_other")
+    C.write_sessions(rows, mounted)
+    monkeypatch.setattr(C, "mounted_folder", lambda *_: None)
+    C.write_sessions(rows, other)
+    assert _session_files(mounted) == _session_files(other)
+    assert len(_session_files(mounted)) == rows.select("session_key").distinct().count() > 1
+    assert os.path.exists(os.path.join(mounted, "_SUCCESS"))
+
+
+def test_session_groups_start_no_processes(spark, tmp_path):
+    def started():
+        with open("/proc/stat") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("processes"))
+
+    # 500 sessions made up for the test, of two readings each.
+    rows, _ = ex.extract_sessions(readings_df(spark, [reading(c, s, 1.0) for c in range(500) for s in (0, 1)]))
+    rows = materialize(rows, "t_rows")
+    before = started()
+    C.write_sessions(rows, str(tmp_path / "sessions"))
+    assert started() - before < 500
+    C.write_sessions(rows.where("ChamberID = 7"), str(tmp_path / "sessions"))
+    assert list(_session_files(tmp_path / "sessions")) == ["session_key=Chamber_7_Session_8"]
+    C.write_sessions(rows.limit(0), str(tmp_path / "sessions"))
+    back = C.read_sessions(spark, str(tmp_path / "sessions"))
+    assert back.count() == 0 and back.columns == [*C.WRITTEN_ROW_COLUMNS, "session_key"]
+
+
 def test_summary_round_trip_in_session_order(spark, odd):
     summary = S.session_summary_job(spark, odd)
     path = fresh_dir(spark, "t_summary")
