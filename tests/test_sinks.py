@@ -28,6 +28,10 @@ def test_sessions_round_trip_and_order(spark, odd):
         assert pdf["TIMESTAMP"].is_monotonic_increasing
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _session_files(path):
     """Content of each session's files, put together in name order."""
     groups = {}
@@ -37,8 +41,8 @@ def _session_files(path):
     return groups
 
 
-def test_session_groups_are_the_same_in_any_store(spark, odd, monkeypatch):
-    rows = S.session_rows_job(spark, odd).where("ChamberID < 20")
+def test_session_groups_are_the_same_in_any_store(spark, monkeypatch):
+    rows, _ = ex.extract_sessions(readings_df(spark, golden_rows()))
     # Copies of a time have no fixed order, so one row of each is compared.
     rows = materialize(rows.dropDuplicates(["session_key", "TIMESTAMP"]), "t_rows")
     mounted, other = fresh_dir(spark, "t_mounted"), fresh_dir(spark, "t_other")
@@ -48,6 +52,10 @@ def test_session_groups_are_the_same_in_any_store(spark, odd, monkeypatch):
     assert _session_files(mounted) == _session_files(other)
     assert len(_session_files(mounted)) == rows.select("session_key").distinct().count() > 1
     assert os.path.exists(os.path.join(mounted, "_SUCCESS"))
+    back = C.read_sessions(spark, mounted)
+    assert_same_rows(spark_frame(back), spark_frame(rows.select(*back.columns)), rel=0, abs_tol=0)
+    # Folders aren't searched for partition columns.
+    assert "PartitionFilters: []" in _plan(back.where("session_key = 'x'"))
 
 
 def test_session_groups_start_no_processes(spark, tmp_path):
