@@ -49,20 +49,21 @@ def logger_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _clean_field(c: Column) -> Column:
     trimmed = F.trim(c)
-    return F.regexp_replace(trimmed, r'^"(.*)"$', "$1")
-
-
-def _number(c: Column) -> tuple[Column, Column]:
-    """(value, ok): empty is NULL, NAN is NaN, else a number matching the pattern."""
-    is_empty = c == F.lit("")
-    is_nan = F.upper(c) == F.lit("NAN")
-    is_num = c.rlike(NUMBER_PATTERN)
-    value = (
-        F.when(is_empty, F.lit(None).cast("double"))
-        .when(is_nan, F.lit(float("nan")))
-        .when(is_num, c.try_cast("double"))
+    return F.when(trimmed.startswith('"'), F.regexp_replace(trimmed, r'^"(.*)"$', "$1")).otherwise(trimmed)
+
+
+def _number(c: Column) -> Column:
+    """``value`` and whether it is ``ok``: empty is NULL, NAN is NaN, else a number matching the pattern."""
+
+    def read(value: Column, ok: bool) -> Column:
+        return F.struct(value.cast("double").alias("value"), F.lit(ok).alias("ok"))
+
+    return (
+        F.when(c.rlike(NUMBER_PATTERN), read(c.try_cast("double"), True))
+        .when(c == F.lit(""), read(F.lit(None), True))
+        .when(F.upper(c) == F.lit("NAN"), read(F.lit(float("nan")), True))
+        .otherwise(read(F.lit(None), False))
     )
-    return value, is_empty | is_nan | is_num
 
 
 def split_logger_lines(lines: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def split_logger_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"\r+$", "")
     fields = F.transform(F.split(text, ",", -1), _clean_field)
     with_fields = distinct.withColumn("_f", fields)
-    first = F.upper(F.get(F.col("_f"), 0))
+    first = F.upper(_clean_field(F.substring_index(text, ",", 1)))
     is_header = (F.col("line_no") == 1) | first.isin(*HEADER_NAMES)
     return with_fields.where(~is_header)
 
@@ -81,22 +82,19 @@ def parse_logger_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for lines that parse; otherwise one of
     ``field_count``, ``timestamp``, ``number`` or ``chamber``.
+
+    One expression reads the number of any field. Written out for each of them, the
+    generated code is too long for the JVM to compile, and parsing takes several times as long.
     """
-    df = split_logger_lines(lines)
+    numbers = F.transform("_f", _number)
+    df = split_logger_lines(lines).withColumn("_v", numbers)
     f = F.col("_f")
     n_ok = F.size(f) == F.lit(FIELD_COUNT)
     first = F.get(f, 0)
     ts_text = F.regexp_replace(first, "T", " ")
     ts = F.when(first.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("timestamp_ntz"))
-    values = []
-    oks = []
-    for i, _name in enumerate(READING_COLUMNS[1:], start=1):
-        v, ok = _number(F.get(f, i))
-        values.append(v)
-        oks.append(ok)
-    numbers_ok = oks[0]
-    for ok in oks[1:]:
-        numbers_ok = numbers_ok & ok
+    values = [F.get("_v", F.lit(i)).getField("value") for i in range(1, FIELD_COUNT)]
+    numbers_ok = F.forall(F.slice("_v", 2, FIELD_COUNT), lambda v: v.getField("ok"))
     chamber = values[0]
     chamber_ok = chamber.isNull() | (
         ~F.isnan(chamber) & (chamber == F.floor(chamber)) & (F.abs(chamber) < F.lit(9.0e15))

@@ -106,3 +106,15 @@ def test_whole_table_matches_python_rules(spark, odd):
             exp_bad.add(key)
     assert ok == exp_ok
     assert bad == exp_bad
+
+
+def test_code_of_the_parser_is_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.createDataFrame([("a.csv", 2, "x")], LOGGER_LINES_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is shown only then
+    try:
+        parse_logger_lines(lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes
+    assert max(sizes) < 8000  # the JVM only interprets longer methods
