@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from chamberflow.functions import seconds_between
+from chamberflow.functions import epoch_micros, seconds_between
 from chamberflow.operators import extract as ex
 from chamberflow.operators.upsert import CURATED_COLUMNS, latest_per_key, merged_days, upsert_by_arrival
 from chamberflow.plans import sessions
@@ -58,6 +58,15 @@ def test_seconds_between_does_not_depend_on_the_zone(spark):
     assert row[0] == 3600.25
 
 
+def test_microseconds_are_a_plain_difference(spark):
+    texts = ["1969-12-31 23:59:59.999999", "0001-01-01 00:00:00", "2025-03-09 02:30:00.123456", "9999-12-31 23:59:59.999999"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    found = times.select(epoch_micros("t"))
+    start, step = datetime.datetime(1970, 1, 1), datetime.timedelta(microseconds=1)
+    assert [r[0] for r in found.collect()] == [(datetime.datetime.fromisoformat(t) - start) // step for t in texts]
+    assert "extract" not in found.columns[0]  # a time isn't taken apart for each reading
+
+
 def test_pair_summaries_do_not_depend_on_partitions(spark, sf001):
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     expected = spark_frame(sessions.session_summary_all_pairs_job(spark, sf001))
