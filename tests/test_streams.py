@@ -3,6 +3,8 @@
 import datetime
 import glob
 import io
+import os
+import random
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -10,14 +12,15 @@ from pyspark.sql import functions as F
 from chamberflow.operators import extract as ex
 from chamberflow.operators import runs
 from chamberflow.operators.numbering import number_sessions
+from chamberflow.operators.overlapping import ordered_session_rows
 from chamberflow.plans import ebullition, sessions
 from chamberflow.plans.exports import run_extraction
 from chamberflow.plans.incremental import ChamberSessionStore
-from chamberflow.session import fresh_dir
+from chamberflow.session import fresh_dir, materialize
 from chamberflow.sinks import csv as C
 from chamberflow.sinks.tables import read_by_chamber, write_by_chamber
 from chamberflow.sources.logger_files import LOGGER_LINES_SCHEMA
-from chamberflow.sources.readings import RAW_READINGS_SCHEMA
+from chamberflow.sources.readings import RAW_READINGS_SCHEMA, READINGS_SCHEMA
 from chamberflow.streaming import logger_jobs, readings_jobs
 from tests.compare import assert_same_rows, spark_frame
 from tests.fixtures import golden_rows, reading, readings_df
@@ -128,6 +131,46 @@ def test_all_pairs_export(spark):
     assert C.read_chambers(spark, f"{path}/chambers").count() == rows.count()
 
 
+def _cycles(spark, chamber_cycles):
+    """Readings made up for the test: a chamber closes for three readings out of five, again and again."""
+    value = random.Random(1).random
+    rows = [
+        (datetime.datetime(2025, 6, 1) + datetime.timedelta(minutes=i), c, float(i % 5 < 3), *(value() for _ in range(8)))
+        for c, cycles in chamber_cycles.items()
+        for i in range(5 * cycles)
+    ]
+    return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+
+def test_all_pairs_export_takes_little_disk(spark):
+    readings = _cycles(spark, {1: 60, 2: 3})
+    path = fresh_dir(spark, "t_pairs_disk")
+    rows, summary = run_extraction(readings, path, "all_pairs")
+    total = summary.agg(F.sum("total_records")).first()[0]
+    assert rows.count() == C.read_chambers(spark, f"{path}/chambers").count() == total > 150_000
+    for name in ("sessions", "chambers"):
+        files = glob.glob(f"{path}/{name}/**", recursive=True)
+        assert sum(os.path.getsize(f) for f in files) < 5 * total, name
+    few = materialize(rows.limit(5))
+    for write in (C.write_sessions, C.write_overlapping_sessions, C.write_overlapping_sessions):
+        write(few, f"{path}/sessions")  # replaces what either form has left there
+        assert C.read_sessions(spark, f"{path}/sessions").count() == 5
+
+
+def test_overlapping_session_rows_are_whole_and_in_order(spark):
+    readings = _cycles(spark, {1: 40, 2: 3})
+    readings = readings.union(readings.where("ChamberID = 2")).union(readings_df(spark, golden_rows()))
+    numbered = materialize(number_sessions(runs.periods_all_pairs(readings)))
+    expected = spark_frame(ex.session_rows(readings, numbered))
+    for sizes in ({}, {"tile_readings": 70, "block_rows": 1000}):
+        found = ordered_session_rows(readings, numbered, **sizes).select(*expected.columns)
+        assert_same_rows(spark_frame(found), expected)
+        times = {}
+        for row in found.select("session_number", "TIMESTAMP").collect():
+            assert times.get(row.session_number, row.TIMESTAMP) <= row.TIMESTAMP
+            times[row.session_number] = row.TIMESTAMP
+
+
 def test_sessions_too_short_for_features_keep_a_probability(spark, monkeypatch):
     scores = spark.createDataFrame([(1, 0.75)], "session_number long, probability double")
     monkeypatch.setattr(ebullition.EB, "score", lambda model, features: scores)
